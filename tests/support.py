@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import time
+from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 TABLES = ["payments", "tx_features", "score_log", "cardholders", "terminals"]
 
@@ -26,28 +31,21 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        from datetime import timezone
-
-        return v.astimezone(timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return v.item()
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, date):
+        return datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def _rows(df: pd.DataFrame, columns):
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) if not (isinstance(v, float) and pd.isna(v) and not math.isnan(v)) else None for v in rec))
-    return out
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if isinstance(v, str) else (1, v) for v in row)
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
 def _close(a, b, rel, abs_):
@@ -55,35 +53,37 @@ def _close(a, b, rel, abs_):
         return a is None and b is None
     if a == "NaN" or b == "NaN":
         return a == b
-    if isinstance(a, float) or isinstance(b, float):
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if isinstance(a, float) or isinstance(b, float):
+            if math.isinf(a) or math.isinf(b):
+                return a == b
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+        return a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     return a == b
 
 
-def to_pandas(spark_df) -> pd.DataFrame:
-    return spark_df.toPandas()
+def spark_rows(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql):
+    rel = con.sql(sql)
+    return rel.columns, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
 def assert_same(spark_df, con, sql, key=None, rel=1e-9, abs_=1e-9):
     """The Spark result and the DuckDB result hold the same rows (floats within tolerance)."""
-    got = spark_df.toPandas()
-    want = con.sql(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    cols = list(want.columns)
-    order = key or cols
-    g = _rows(got, cols)
-    w = _rows(want, cols)
-    assert len(g) == len(w), f"row counts differ: spark {len(g)}, duckdb {len(w)}"
-    idx = [cols.index(c) for c in order]
-    g.sort(key=lambda r: _key([r[i] for i in idx]))
-    w.sort(key=lambda r: _key([r[i] for i in idx]))
-    bad = 0
-    first = None
-    for a, b in zip(g, w):
-        if not all(_close(x, y, rel, abs_) for x, y in zip(a, b)):
-            bad += 1
-            first = first or (a, b)
-    assert bad == 0, f"{bad} rows differ; first: spark {first[0]} vs duckdb {first[1]}"
-    return len(g)
+    cols, want = duck_rows(con, sql)
+    assert spark_df.columns == list(cols), (spark_df.columns, cols)
+    got = spark_rows(spark_df)
+    assert len(got) == len(want), f"row counts differ: spark {len(got)}, duckdb {len(want)}"
+    idx = [cols.index(c) for c in (key or cols)]
+    got.sort(key=lambda r: _sort_key([r[i] for i in idx]))
+    want.sort(key=lambda r: _sort_key([r[i] for i in idx]))
+    bad = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel, abs_)]
+    assert not bad, f"{len(bad)} rows differ; first: spark {bad[0][0]} vs duckdb {bad[0][1]}"
+    return len(got)
