@@ -247,3 +247,37 @@ f AS (
 SELECT transaction_id, customer_id, tx_datetime, frame_rows, frame_terminals, frame_amount, tx_fraud
 FROM f WHERE frame_rows > 1
 """
+
+BUILD_FEATURE_TABLE_SQL = f"""
+WITH {TIMED_TRANSACTIONS_SQL},
+f AS (
+  SELECT transaction_id, tx_datetime, customer_id, terminal_id, tx_fraud, tx_amount,
+    CAST(floor((us - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00')) / 1e6) AS BIGINT) AS tx_time_seconds,
+    CAST(floor(floor((us - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00')) / 1e6) / 86400) AS BIGINT)
+      AS tx_time_days,
+    coalesce(sum(tx_amount) OVER wd, 0.0) AS customer_amount_sum_today,
+    count(*) OVER wd AS customer_tx_count_today,
+    avg(tx_amount) OVER wd AS customer_avg_amount_today,
+    count(*) OVER w5 AS customer_tx_count_5m,
+    count(*) OVER w1 AS customer_tx_count_1h,
+    coalesce(sum(CAST(tx_amount AS DECIMAL(18,2))) OVER w5, 0)::DOUBLE AS customer_amount_sum_5m,
+    coalesce(sum(CAST(tx_amount AS DECIMAL(18,2))) OVER w1, 0)::DOUBLE AS customer_amount_sum_1h,
+    count(DISTINCT terminal_id) OVER w5 AS customer_unique_terminals_5m,
+    count(DISTINCT terminal_id) OVER w1 AS customer_unique_terminals_1h,
+    count(DISTINCT terminal_id) OVER w24 AS customer_unique_terminals_24h,
+    count(DISTINCT terminal_id) OVER w5 / count(*) OVER w5 AS customer_terminal_diversity_5m,
+    count(DISTINCT terminal_id) OVER w1 / count(*) OVER w1 AS customer_terminal_diversity_1h,
+    CAST(CASE WHEN lag(us) OVER wp IS NULL THEN 0 ELSE 1 END AS INTEGER) AS customer_has_prev_tx,
+    coalesce((us - lag(us) OVER wp) / 1e6, 0.0) AS customer_seconds_since_prev_tx,
+    sin(2 * pi() * hour(tx_datetime) / 24) AS hour_sin,
+    cos(2 * pi() * hour(tx_datetime) / 24) AS hour_cos
+  FROM t
+  WINDOW wd AS (PARTITION BY customer_id, CAST(tx_datetime AS DATE) ORDER BY us
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w5 AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 300000000 PRECEDING AND CURRENT ROW),
+         w1 AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW),
+         w24 AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND CURRENT ROW),
+         wp AS (PARTITION BY customer_id ORDER BY us, transaction_id)
+)
+SELECT * FROM f
+"""
