@@ -146,6 +146,27 @@ def complete_inputs(df_with_ratios: DataFrame) -> Column:
     return ok
 
 
+def finite_inputs(df_with_ratios: DataFrame) -> Column:
+    """True when all 23 inputs are finite numbers (no null, NaN or infinity)."""
+    ok = F.lit(True)
+    for c in MODEL_INPUTS:
+        v = F.col(c).cast("double")
+        ok = ok & v.isNotNull() & ~F.isnan(v) & ~v.isin(float("inf"), float("-inf"))
+    return ok
+
+
+def fittable(df: DataFrame) -> DataFrame:
+    """Rows a tree learner accepts: every model input finite. Columns are unchanged.
+
+    Spark's tree learners reject non-finite feature vectors, and a single
+    infinite training value also makes that slot's standardisation NaN for
+    every row, so rows with an infinite input are kept out of fitting (they are
+    still weighed, and still scored).
+    """
+    with_ratios = add_relative_features(df)
+    return with_ratios.where(finite_inputs(with_ratios)).select(*df.columns)
+
+
 def assemble_inputs(features: DataFrame, keep=("transaction_id",)) -> DataFrame:
     """The 23 model inputs per row as doubles; rows with a null or NaN input are dropped."""
     with_ratios = add_relative_features(features)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import (
@@ -54,38 +54,43 @@ def _events(tx: DataFrame) -> DataFrame:
 
 
 def _terminal_events(tx: DataFrame, spans: Mapping[str, int], bucket_micros: int) -> DataFrame:
-    """+1/-1 presence deltas per span from each (customer, terminal)'s merged use intervals."""
+    """+1/-1 presence deltas per span from each (customer, terminal)'s merged use intervals.
+
+    Each distinct use emits, in one pass, a start event at its time (one delta
+    per span) and, per span, an end event one microsecond after its interval.
+    """
     uses = (
         tx.where(F.col("terminal_id").isNotNull())
         .select("customer_id", "terminal_id", micros("tx_datetime").alias("_ts"))
         .distinct()
     )
     nb = previous_and_next(uses, ["customer_id", "terminal_id"], "_ts", bucket_micros=bucket_micros)
-    frames = []
-    for name, d in spans.items():
-        starts = nb.where(F.col("prev").isNull() | (F.col("_ts") - F.col("prev._ts") > d)).select(
-            "customer_id", "_ts", F.lit(name).alias("_span"), F.lit(1).cast("bigint").alias("_delta")
-        )
-        ends = nb.where(F.col("next").isNull() | (F.col("next._ts") - F.col("_ts") > d)).select(
-            "customer_id",
-            (F.col("_ts") + F.lit(d + 1)).alias("_ts"),
-            F.lit(name).alias("_span"),
-            F.lit(-1).cast("bigint").alias("_delta"),
+    zero = F.lit(0).cast("bigint")
+
+    def starts(d: int) -> Column:
+        return F.when(F.col("prev").isNull() | (F.col("_ts") - F.col("prev._ts") > d), F.lit(1)).otherwise(0)
+
+    def ends(d: int) -> Column:
+        return F.when(F.col("next").isNull() | (F.col("next._ts") - F.col("_ts") > d), F.lit(-1)).otherwise(0)
+
+    names = list(spans)
+    start_event = F.struct(
+        F.col("_ts").alias("_ts"), *[starts(spans[n]).cast("bigint").alias(f"terms_{n}") for n in names]
+    )
+    end_events = [
+        F.struct(
+            (F.col("_ts") + F.lit(spans[n] + 1)).alias("_ts"),
+            *[(ends(spans[n]).cast("bigint") if m == n else zero).alias(f"terms_{m}") for m in names],
         )
-        frames += [starts, ends]
-    ev = frames[0]
-    for f in frames[1:]:
-        ev = ev.unionByName(f)
-    return ev.select(
-        "customer_id",
-        "_ts",
-        *[
-            F.when(F.col("_span") == name, F.col("_delta")).otherwise(F.lit(0)).cast("bigint").alias(
-                f"terms_{name}"
-            )
-            for name in spans
-        ],
+        for n in names
+    ]
+    ev = nb.select("customer_id", F.explode(F.array(start_event, *end_events)).alias("_e")).select(
+        "customer_id", "_e.*"
     )
+    nonzero = F.lit(False)
+    for n in names:
+        nonzero = nonzero | (F.col(f"terms_{n}") != 0)
+    return ev.where(nonzero)
 
 
 def customer_window_totals(
