@@ -8,7 +8,7 @@ per-terminal or per-customer rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import micros, seconds_between, utc_date, utc_hour
@@ -288,3 +288,39 @@ def approx_quantiles(
 
 def micros_col(col: str) -> Column:
     return micros(col)
+
+
+def terminal_compromise_alerts(
+    tx: DataFrame, days: int = 28, min_labelled: int = 5, max_share: float = 0.2
+) -> DataFrame:
+    """Per terminal and active UTC day: trailing fraud share over ``days`` days, and whether it alerts.
+
+    Rows are first reduced to one per (terminal, day); the trailing sums run
+    over those daily rows, so a terminal costs one row per active day.
+    """
+    daily = (
+        tx.where(F.col("terminal_id").isNotNull())
+        .groupBy("terminal_id", utc_date("tx_datetime").alias("tx_date"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("tx_fraud").alias("_labelled"),
+            _count_if(F.col("tx_fraud") == 1).alias("_fraud"),
+        )
+    )
+    trailing = (
+        Window.partitionBy("terminal_id")
+        .orderBy(F.unix_date("tx_date"))
+        .rangeBetween(-(days - 1), Window.currentRow)
+    )
+    out = daily.select(
+        "terminal_id",
+        "tx_date",
+        F.sum("_rows").over(trailing).alias("rows_window"),
+        F.sum("_labelled").over(trailing).alias("labelled_window"),
+        F.sum("_fraud").over(trailing).alias("fraud_rows_window"),
+    )
+    share = _share(F.col("fraud_rows_window"), F.col("labelled_window"))
+    return out.withColumn("fraud_share_window", share).withColumn(
+        "alert",
+        (F.col("labelled_window") >= F.lit(min_labelled)) & F.coalesce(share > F.lit(max_share), F.lit(False)),
+    )

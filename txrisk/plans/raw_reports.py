@@ -212,3 +212,26 @@ SELECT CAST(tx_datetime AS DATE) AS tx_date, count(*) AS rows,
   count(DISTINCT customer_id) AS est_customers, count(DISTINCT terminal_id) AS est_terminals
 FROM t GROUP BY 1
 """
+
+
+def terminal_compromise_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily alert list of terminals whose trailing 28-day fraud share exceeds 20% (5+ labelled rows)."""
+    tx = _timed(spark, data_dir, ["transaction_id", "tx_datetime", "terminal_id", "tx_fraud"])
+    return reports.terminal_compromise_alerts(tx)
+
+
+TERMINAL_COMPROMISE_ALERTS_SQL = f"""
+WITH {TIMED_TRANSACTIONS_SQL},
+d AS (SELECT terminal_id, CAST(tx_datetime AS DATE) AS tx_date, count(*) AS n, count(tx_fraud) AS l,
+        count(*) FILTER (WHERE tx_fraud = 1) AS f
+      FROM t WHERE terminal_id IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT terminal_id, tx_date,
+        sum(n) OVER win AS rows_window, sum(l) OVER win AS labelled_window, sum(f) OVER win AS fraud_rows_window
+      FROM d WINDOW win AS (PARTITION BY terminal_id ORDER BY tx_date
+                            RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW))
+SELECT terminal_id, tx_date, CAST(rows_window AS BIGINT) AS rows_window,
+  CAST(labelled_window AS BIGINT) AS labelled_window, CAST(fraud_rows_window AS BIGINT) AS fraud_rows_window,
+  CASE WHEN labelled_window > 0 THEN fraud_rows_window / labelled_window END AS fraud_share_window,
+  labelled_window >= 5 AND coalesce(fraud_rows_window / nullif(labelled_window, 0) > 0.2, false) AS alert
+FROM w
+"""

@@ -360,3 +360,34 @@ SELECT model_version, score_date, CAST(rank AS INTEGER) AS rank, score_id, r.tra
   pf.customer_id, pf.tx_amount
 FROM r LEFT JOIN pf USING (transaction_id) WHERE rank <= 20
 """
+
+
+def fraud_scenario_recall(scores: DataFrame, payments: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per model version and fraud scenario: fraud rows scored, rows flagged and recall at ``threshold``."""
+    labels = (
+        first_received(payments, ["transaction_id", "tx_fraud", "tx_fraud_scenario"])
+        .where(F.col("tx_fraud") == 1)
+        .select("transaction_id", "tx_fraud_scenario")
+    )
+    fraud = scored_rows(scores).select("score_id", "transaction_id", V, S).join(labels, "transaction_id", "inner")
+    flagged = F.col(S) >= F.lit(float(threshold))
+    return (
+        fraud.groupBy(V, "tx_fraud_scenario")
+        .agg(F.count(F.lit(1)).alias("fraud_rows"), F.count_if(flagged).cast("bigint").alias("flagged_rows"))
+        .withColumn("recall", F.col("flagged_rows") / F.col("fraud_rows"))
+    )
+
+
+def fraud_scenario_recall_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Which kinds of fraud each model version catches at ``threshold``."""
+    return fraud_scenario_recall(load_score_log(spark, data_dir), load_payments(spark, data_dir), threshold)
+
+
+FRAUD_SCENARIO_RECALL_SQL = f"""
+WITH {LABELLED_SCORES_SQL}
+SELECT sc.model_version, pf.tx_fraud_scenario, count(*) AS fraud_rows,
+  count(*) FILTER (WHERE sc.fraud_score >= 0.5) AS flagged_rows,
+  (count(*) FILTER (WHERE sc.fraud_score >= 0.5)) / count(*) AS recall
+FROM sc JOIN pf USING (transaction_id) WHERE pf.tx_fraud = 1
+GROUP BY 1, 2
+"""
