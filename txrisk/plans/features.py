@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, cyclical_hour, time_offsets
 from txrisk.operators import windows
+from txrisk.plans.workspace import materialize, run_dir
 from txrisk.schema import FEATURE_TABLE_COLUMNS
 from txrisk.sources.payments import load_payments, timed_transactions
 
@@ -29,6 +30,11 @@ def _timed(spark: SparkSession, data_dir: str, columns=WINDOW_INPUT) -> DataFram
     return timed_transactions(load_payments(spark, data_dir), columns)
 
 
+def _timed_once(spark: SparkSession, data_dir: str, job: str, columns=WINDOW_INPUT) -> DataFrame:
+    """First-received timed transactions, written once for a job that reads them in several branches."""
+    return materialize(spark, _timed(spark, data_dir, columns), job, "transactions")
+
+
 def time_offsets_job(spark: SparkSession, data_dir: str, origin: datetime = FEED_ORIGIN) -> DataFrame:
     """Whole seconds and days of each transaction since ``origin``."""
     seconds, days = time_offsets("tx_datetime", origin)
@@ -47,27 +53,27 @@ def cyclical_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_daily_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer spend, count and mean amount so far in the transaction's UTC day."""
-    return windows.daily_stats(_timed(spark, data_dir))
+    return windows.daily_stats(_timed_once(spark, data_dir, "customer_daily_stats"))
 
 
 def rolling_24h_customer_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer spend, count and mean amount over the last 24 hours."""
-    return windows.rolling_24h_stats(_timed(spark, data_dir))
+    return windows.rolling_24h_stats(_timed_once(spark, data_dir, "rolling_24h_customer_stats"))
 
 
 def velocity_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer transaction counts over the last 5 minutes and hour."""
-    return windows.velocity_counts(_timed(spark, data_dir))
+    return windows.velocity_counts(_timed_once(spark, data_dir, "velocity_counts"))
 
 
 def velocity_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer spend over the last 5 minutes and hour."""
-    return windows.velocity_amounts(_timed(spark, data_dir))
+    return windows.velocity_amounts(_timed_once(spark, data_dir, "velocity_amounts"))
 
 
 def unique_terminals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct terminals of the customer over 5 minutes, 1 hour and 24 hours."""
-    return windows.unique_terminals(_timed(spark, data_dir))
+    return windows.unique_terminals(_timed_once(spark, data_dir, "unique_terminals"))
 
 
 def approx_unique_terminals_24h_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +82,19 @@ def approx_unique_terminals_24h_job(spark: SparkSession, data_dir: str) -> DataF
     The presence-interval method is already linear in the number of rows, so
     the "estimate" is the exact count; it meets any error bound.
     """
-    return windows.unique_terminals(_timed(spark, data_dir)).select(
+    return windows.unique_terminals(_timed_once(spark, data_dir, "approx_unique_terminals_24h")).select(
         "transaction_id", F.col("customer_unique_terminals_24h").alias("est_unique_terminals")
     )
 
 
 def terminal_diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct terminals per transaction of the customer over 5 minutes and an hour."""
-    return windows.terminal_diversity(_timed(spark, data_dir))
+    return windows.terminal_diversity(_timed_once(spark, data_dir, "terminal_diversity"))
 
 
 def previous_transaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer had an earlier transaction and the seconds since it."""
-    return windows.previous_transaction(_timed(spark, data_dir))
+    return windows.previous_transaction(_timed_once(spark, data_dir, "previous_transaction"))
 
 
 def burst_transactions(tx: DataFrame, window_micros: int = 5 * MICROS_PER_MINUTE) -> DataFrame:
@@ -111,13 +117,19 @@ def burst_transactions(tx: DataFrame, window_micros: int = 5 * MICROS_PER_MINUTE
 
 def burst_transactions_job(spark: SparkSession, data_dir: str, window_minutes: int = 5) -> DataFrame:
     """Card-testing pattern: rows not alone in their customer's last ``window_minutes``."""
-    tx = _timed(spark, data_dir, WINDOW_INPUT + ["tx_fraud"])
+    tx = _timed_once(spark, data_dir, "burst_transactions", WINDOW_INPUT + ["tx_fraud"])
     return burst_transactions(tx, window_minutes * MICROS_PER_MINUTE)
 
 
-def build_feature_table(payments: DataFrame, origin: datetime = FEED_ORIGIN) -> DataFrame:
-    """The retraining job's feature table from the raw feed, in its column order."""
-    tx = timed_transactions(payments, WINDOW_INPUT + ["tx_fraud"])
+def build_feature_table(
+    payments: DataFrame, origin: datetime = FEED_ORIGIN, transactions: DataFrame | None = None
+) -> DataFrame:
+    """The retraining job's feature table from the raw feed, in its column order.
+
+    ``transactions`` may supply the first-received timed rows already written
+    (for example by ``materialize``), so the de-duplication runs once.
+    """
+    tx = transactions if transactions is not None else timed_transactions(payments, WINDOW_INPUT + ["tx_fraud"])
     return windows.build_features(tx, origin).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -128,10 +140,9 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table from ``payments``, write it as Parquet and read it back."""
-    from txrisk.plans.workspace import run_dir
-
     path = f"{run_dir(spark, 'build_feature_table')}/tx_features.parquet"
-    write_feature_table(build_feature_table(load_payments(spark, data_dir)), path)
+    tx = _timed_once(spark, data_dir, "build_feature_table", WINDOW_INPUT + ["tx_fraud"])
+    write_feature_table(build_feature_table(None, transactions=tx), path)
     return spark.read.parquet(path)
 
 
