@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.functions.ratios import add_relative_features
-from txrisk.schema import BINARY_CODE_COLUMNS, FEATURE_COLUMNS, MODEL_INPUTS, REQUIRED_COLUMNS
+from txrisk.schema import BINARY_CODE_COLUMNS, MODEL_INPUTS, REQUIRED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -228,5 +228,3 @@ def standardize(assembled: DataFrame, train_filter: Column, keep=("transaction_i
     ]
     return joined.select(*keep, *z)
 
-
-FEATURE_COLUMN_SET = frozenset(FEATURE_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.time import micros, seconds_between, utc_date, utc_hour
+from txrisk.functions.time import seconds_between, utc_date, utc_hour
 
 
 def _count_if(cond: Column) -> Column:
@@ -286,9 +286,6 @@ def approx_quantiles(
     ).select(group, "p", "n", F.col("_q")[F.col("_i")].alias("value"))
 
 
-def micros_col(col: str) -> Column:
-    return micros(col)
-
 
 def terminal_compromise_alerts(
     tx: DataFrame, days: int = 28, min_labelled: int = 5, max_share: float = 0.2

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, cyclical_hour, time_offsets
+from txrisk.functions.time import MICROS_PER_MINUTE, cyclical_hour, time_offsets
 from txrisk.operators import windows
 from txrisk.plans.workspace import materialize, run_dir
 from txrisk.schema import FEATURE_TABLE_COLUMNS

@@ -119,6 +119,7 @@ def stream_score_and_flag(
     """Score each arriving transaction with a saved bundle and flag it by the bundle's policy."""
     model, policy = load_bundle(spark, bundle_path)
     ledger = Ledger(spark, f"{out}/seen")
+    features_path = f"{out}/features"
     flagged = f"{out}/flagged"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +128,11 @@ def stream_score_and_flag(
             tx = with_history(ledger, fresh, batch_id)
             feats = windows.build_features(tx.drop("received_at"), origin)
             new = feats.join(tx.where("_new").select("transaction_id"), "transaction_id", "left_semi")
-            scored = apply_bundle(model, policy, new).select(
+            # The batch's features are stored first: the scoring plan then starts
+            # from a plain scan, and the features stay available for audit.
+            _write_batch(new, features_path, batch_id)
+            stored = spark.read.parquet(features_path).where(F.col("_batch") == batch_id).drop("_batch")
+            scored = apply_bundle(model, policy, stored).select(
                 "transaction_id", "customer_id", "tx_datetime", "fraud_score", "prediction"
             )
             _write_batch(scored, flagged, batch_id)
