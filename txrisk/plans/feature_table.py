@@ -121,7 +121,7 @@ def feature_summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.feature_summary_stats(add_relative_features(_train(spark, data_dir)))
 
 
-# Reference SQL: the four ratios, null where the divisor is zero.
+# In SQL: the four ratios, null where the divisor is zero.
 RATIOS_SQL = """
 CASE WHEN customer_avg_amount_today + 1.0 <> 0 THEN tx_amount / (customer_avg_amount_today + 1.0) END
   AS ratio_amount_to_avg_today,

@@ -146,7 +146,7 @@ def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL: first-received copy of each transaction with a known time.
+# In SQL: first-received copy of each transaction with a known time.
 TIMED_TRANSACTIONS_SQL = """
 timed AS (
   SELECT * EXCLUDE (rn) FROM (

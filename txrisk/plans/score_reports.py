@@ -195,7 +195,7 @@ def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select(V, "p", "value")
 
 
-# Reference SQL: unique usable scores joined to first-received 0/1 labels.
+# In SQL: unique usable scores joined to first-received 0/1 labels.
 LABELLED_SCORES_SQL = """
 su AS (SELECT * FROM score_log QUALIFY row_number() OVER (PARTITION BY score_id ORDER BY scored_at) = 1),
 sc AS (SELECT *, probability[2] AS fraud_score FROM su

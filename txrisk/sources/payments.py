@@ -94,6 +94,6 @@ def dedupe_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_transactions(load_payments(spark, data_dir))
 
 
-def read_reference(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_profile(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a profile table (``cardholders`` or ``terminals``)."""
     return load(spark, data_dir, name)
