@@ -60,16 +60,6 @@ def prefix_totals(
         "_bucket", _bucket(F.col(ts), bucket_micros)
     )
 
-    # Offsets: total of every earlier bucket of the key. The summary has one row
-    # per non-empty (key, bucket), probe-only buckets included.
-    totals = timeline.groupBy(key, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key,
-        "_bucket",
-        *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures],
-    )
-
     # Local prefix within the bucket: a running range frame includes timestamp ties.
     upto = (
         Window.partitionBy(key, "_bucket")
@@ -81,10 +71,24 @@ def prefix_totals(
         "_bucket",
         "_is_probe",
         *payload,
+        *measures,
         *[F.sum(m).over(upto).alias(f"_run_{m}") for m in measures],
-    ).where(F.col("_is_probe"))
+    )
+
+    # Offsets: total of every earlier bucket of the key. The window output is
+    # already partitioned by (key, bucket), so the bucket totals need no new
+    # shuffle; the summary has one row per non-empty (key, bucket), probe-only
+    # buckets included, and only it moves to be ordered per key.
+    totals = local.groupBy(key, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key,
+        "_bucket",
+        *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures],
+    )
 
-    joined = local.join(offsets, [key, "_bucket"], "inner")
+    probes_at = local.where(F.col("_is_probe"))
+    joined = probes_at.join(offsets, [key, "_bucket"], "inner")
     return joined.select(
         *payload, *[(F.col(f"_off_{m}") + F.col(f"_run_{m}")).alias(m) for m in measures]
     )
