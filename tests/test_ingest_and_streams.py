@@ -109,3 +109,65 @@ def test_stream_policy_monitor_matches_sql_after_restart(spark, sf001, tmp_path)
         os.link(p, os.path.join(feed, f"b{i}.parquet"))
     result = jobs.stream_policy_monitor(spark, feed, labels, out, ckpt, max_files=1)
     assert_same(result, duck(sf001), STREAM_POLICY_MONITOR_SQL)
+
+
+def test_stream_velocity_features_equal_batch_in_order(spark, sf001, tmp_path):
+    from txrisk.plans.features import VELOCITY_COUNTS_SQL, UNIQUE_TERMINALS_SQL
+    from txrisk.streaming import live
+
+    staged = arrival_files(table_path(sf001, "payments"), str(tmp_path / "staged"), "tx_datetime", 4)
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.link(staged[0], os.path.join(feed, "a.parquet"))
+    live.stream_velocity_features(spark, feed, out, ckpt, max_files=1)
+    for i, p in enumerate(staged[1:]):
+        os.link(p, os.path.join(feed, f"b{i}.parquet"))
+    result = live.stream_velocity_features(spark, feed, out, ckpt, max_files=1)
+    con = duck(sf001)
+    assert_same(result.select("transaction_id", "customer_tx_count_5m", "customer_tx_count_1h"), con, VELOCITY_COUNTS_SQL)
+    assert_same(
+        result.select(
+            "transaction_id",
+            "customer_unique_terminals_5m",
+            "customer_unique_terminals_1h",
+            "customer_unique_terminals_24h",
+        ),
+        con,
+        UNIQUE_TERMINALS_SQL,
+    )
+
+
+def test_stream_scoring_features_equal_batch_in_order(spark, sf001, tmp_path):
+    from txrisk.operators import model as mdl
+    from txrisk.operators import splits as sp
+    from txrisk.plans.features import BUILD_FEATURE_TABLE_SQL
+    from txrisk.plans.model_jobs import training_rows
+    from txrisk.plans.training import save_bundle
+    from txrisk.streaming import live
+
+    features = spark.read.parquet(table_path(sf001, "tx_features"))
+    model = mdl.fit_forest(training_rows(features, sp.split_bounds(features)), mdl.ForestSpec(max_depth=3))
+    bundle = str(tmp_path / "bundle")
+    save_bundle(spark, model, {"threshold": 0.5, "positive_class": 1, "score_column": "probability",
+                               "score_index": 1, "comparison": ">=", "max_validation_fpr": 0.05}, bundle)
+    staged = arrival_files(table_path(sf001, "payments"), str(tmp_path / "staged"), "tx_datetime", 3)
+    feed = str(tmp_path / "feed")
+    os.makedirs(feed)
+    for i, p in enumerate(staged):
+        os.link(p, os.path.join(feed, f"p{i}.parquet"))
+    out = str(tmp_path / "out")
+    flagged = live.stream_score_and_flag(spark, feed, bundle, out, str(tmp_path / "ckpt"), max_files=1)
+    assert flagged.count() == flagged.select("transaction_id").distinct().count()
+    assert flagged.where((F.col("prediction") == 1.0) & (F.col("fraud_score") < 0.5)).count() == 0
+    cols = [
+        "transaction_id",
+        "customer_amount_sum_today",
+        "customer_tx_count_today",
+        "customer_has_prev_tx",
+        "customer_seconds_since_prev_tx",
+        "customer_amount_sum_1h",
+    ]
+    stored = spark.read.parquet(f"{out}/features").select(*cols)
+    sql = f"SELECT {', '.join(cols)} FROM ({BUILD_FEATURE_TABLE_SQL}) b WHERE customer_tx_count_5m IS NOT NULL"
+    assert_same(stored, duck(sf001), sql)
