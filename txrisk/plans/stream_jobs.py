@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.plans.training import retrain
-from txrisk.plans.workspace import run_dir
+from txrisk.plans.workspace import materialize, run_dir
 from txrisk.sources.payments import load_payments
 from txrisk.sources.scores import transaction_labels
 from txrisk.sources.tables import table_path
@@ -33,7 +33,14 @@ def stream_hourly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_policy_monitor_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     out = run_dir(spark, "stream_policy_monitor")
-    labels = transaction_labels(load_payments(spark, data_dir)).select("transaction_id", "label")
+    # Labels are written once as a two-column table: every micro-batch joins its
+    # few scores against that table instead of de-duplicating the feed again.
+    labels = materialize(
+        spark,
+        transaction_labels(load_payments(spark, data_dir)).select("transaction_id", "label"),
+        "stream_policy_monitor",
+        "labels",
+    )
     return jobs.stream_policy_monitor(
         spark, data_dir, labels, f"{out}/state", f"{out}/checkpoint", threshold, pattern=SCORE_LOG_FILES
     )
