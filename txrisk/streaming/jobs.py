@@ -85,7 +85,7 @@ def stream_hourly_volume(
         cols = ["transaction_id", "tx_datetime", "tx_amount", "tx_fraud", "received_at"]
         fresh = ids.fresh(batch.select(*cols), batch_id).persist()
         try:
-            ids.commit(fresh.select("transaction_id", "received_at"), batch_id)
+            ids.commit(fresh.select("transaction_id", "tx_datetime", "received_at"), batch_id)
             start = F.floor(micros("tx_datetime") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
             on_time = micros("received_at") < start + F.lit(MICROS_PER_HOUR + close_us)
             parts = (

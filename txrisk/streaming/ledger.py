@@ -1,11 +1,16 @@
 """Exactly-once "first copy wins" merging for micro-batches.
 
-A ledger is a Parquet table partitioned by ``_batch``, the micro-batch id. For
-batch N, the fresh rows are the first-received copy of each id in the batch,
-minus ids stored by batches before N. Writing them replaces partition
-``_batch=N`` (dynamic partition overwrite), so a batch that is replayed after a
-failure yields the same rows and leaves exactly one copy: Structured
-Streaming's at-least-once ``foreachBatch`` becomes exactly-once per id.
+A ledger is a Parquet table partitioned by ``_date`` (UTC date of the event
+time) and ``_batch`` (the micro-batch id). For batch N, the fresh rows are the
+first-received copy of each id in the batch, minus ids stored by batches before
+N. Copies of a transaction share their event time, so only the stored
+partitions of the dates present in the batch (and of the null date) are read:
+the cost of a batch follows the dates it touches, not the length of the feed.
+
+Writing the fresh rows replaces the ``_batch=N`` partitions (dynamic partition
+overwrite), so a batch that is replayed after a failure yields the same rows and
+leaves exactly one copy: Structured Streaming's at-least-once ``foreachBatch``
+becomes exactly-once per id.
 """
 
 from __future__ import annotations
@@ -14,13 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from txrisk.functions.time import utc_date
+
 
 class Ledger:
-    def __init__(self, spark: SparkSession, path: str, key: str = "transaction_id", order: str = "received_at"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = "transaction_id",
+        order: str = "received_at",
+        time_col: str = "tx_datetime",
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self.order = order
+        self.time_col = time_col
 
     def stored(self) -> DataFrame | None:
         try:
@@ -37,18 +52,24 @@ class Ledger:
         stored = self.stored()
         if stored is None:
             return first
-        earlier = stored.where(F.col("_batch") < batch_id).select(self.key)
+        dates = [
+            r[0] for r in first.select(utc_date(self.time_col)).distinct().collect() if r[0] is not None
+        ]
+        earlier = stored.where(
+            (F.col("_batch") < batch_id) & (F.col("_date").isin(dates) | F.col("_date").isNull())
+        ).select(self.key)
         return first.join(earlier, self.key, "left_anti")
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
         """Store ``fresh`` as batch ``batch_id``, replacing any earlier attempt of it."""
         (
-            fresh.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+            fresh.withColumn("_date", utc_date(self.time_col))
+            .withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
+            .partitionBy("_date", "_batch")
             .parquet(self.path)
         )
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("_batch")
+        return self.spark.read.parquet(self.path).drop("_batch", "_date")

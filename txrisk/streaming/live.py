@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from txrisk.functions.time import MICROS_PER_DAY, micros
 from txrisk.operators import windows
@@ -38,8 +39,58 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def with_history(ledger: Ledger, fresh: DataFrame, batch_id: int, lookback_micros: int = MICROS_PER_DAY) -> DataFrame:
-    """``fresh`` plus the stored rows its features can depend on, flagged by ``_new``."""
+class LastSeen:
+    """Each customer's latest timed transaction, one version per micro-batch.
+
+    Version N is version N-1 updated with the fresh rows of batch N, so its size
+    follows the number of customers, not of transactions; a replayed batch
+    rewrites the same version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def version(self, batch_id: int) -> DataFrame | None:
+        if batch_id < 0:
+            return None
+        try:
+            return self.spark.read.parquet(self.path).where(F.col("_batch") == batch_id).drop("_batch")
+        except AnalysisException:
+            return None
+
+    def commit(self, fresh: DataFrame, batch_id: int) -> None:
+        rows = fresh.where(F.col("tx_datetime").isNotNull()).select(*LIVE_COLUMNS)
+        previous = self.version(batch_id - 1)
+        if previous is not None:
+            rows = rows.unionByName(previous.select(*LIVE_COLUMNS))
+        others = [c for c in LIVE_COLUMNS if c != "customer_id"]
+        latest = rows.groupBy("customer_id").agg(
+            F.max_by(F.struct(*others), F.struct("tx_datetime", "transaction_id")).alias("_r")
+        ).select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in others])
+        (
+            latest.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch")
+            .parquet(self.path)
+        )
+
+
+def with_history(
+    ledger: Ledger,
+    last_seen: LastSeen,
+    fresh: DataFrame,
+    batch_id: int,
+    lookback_micros: int = MICROS_PER_DAY,
+) -> DataFrame:
+    """``fresh`` plus the stored rows its features can depend on, flagged by ``_new``.
+
+    Those are the same customers' earlier rows within the look-back (read from
+    the ledger's date partitions of the look-back only) and each customer's
+    latest earlier row (from the ``LastSeen`` version of the previous batch),
+    which the time-since-previous feature needs when the gap is longer.
+    """
     timed = fresh.where(F.col("tx_datetime").isNotNull())
     new = timed.withColumn("_new", F.lit(True))
     stored = ledger.stored()
@@ -49,18 +100,22 @@ def with_history(ledger: Ledger, fresh: DataFrame, batch_id: int, lookback_micro
     if lo is None:
         return new
     start = lo - lookback_micros
+    first_day = F.date_from_unix_date(F.lit(start // MICROS_PER_DAY).cast("int"))
     customers = timed.select("customer_id").distinct()
-    earlier = (
-        stored.where((F.col("_batch") < batch_id) & F.col("tx_datetime").isNotNull())
+    recent = (
+        stored.where((F.col("_batch") < batch_id) & (F.col("_date") >= first_day))
+        .where(micros("tx_datetime") >= F.lit(start))
         .select(*LIVE_COLUMNS)
         .join(customers, "customer_id", "left_semi")
     )
-    recent = earlier.where(micros("tx_datetime") >= F.lit(start))
-    before = earlier.where(micros("tx_datetime") < F.lit(start))
-    last_before = before.groupBy("customer_id").agg(
-        F.max_by(F.struct(*[c for c in LIVE_COLUMNS if c != "customer_id"]), F.struct("tx_datetime", "transaction_id")).alias("_r")
-    ).select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in LIVE_COLUMNS if c != "customer_id"])
-    history = recent.unionByName(last_before).withColumn("_new", F.lit(False))
+    parts = [recent]
+    latest = last_seen.version(batch_id - 1)
+    if latest is not None:
+        parts.append(latest.select(*LIVE_COLUMNS).join(customers, "customer_id", "left_semi"))
+    history = parts[0]
+    for p in parts[1:]:
+        history = history.unionByName(p)
+    history = history.dropDuplicates(["transaction_id"]).withColumn("_new", F.lit(False))
     return new.unionByName(history.select(*new.columns))
 
 
@@ -74,12 +129,13 @@ def stream_velocity_features(
 ) -> DataFrame:
     """5-minute, 1-hour and 24-hour velocity and terminal features of each arriving transaction."""
     ledger = Ledger(spark, f"{out}/seen")
+    last_seen = LastSeen(spark, f"{out}/last_seen")
     feats = f"{out}/features"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = ledger.fresh(batch.select(*LIVE_COLUMNS), batch_id).persist()
         try:
-            tx = with_history(ledger, fresh, batch_id)
+            tx = with_history(ledger, last_seen, fresh, batch_id)
             short = {"5m": windows.SPANS["5m"], "1h": windows.SPANS["1h"]}
             w = windows.customer_window_totals(tx, short, terminal_spans=windows.SPANS)
             new = tx.where("_new").select("transaction_id", "customer_id", "tx_datetime")
@@ -98,6 +154,7 @@ def stream_velocity_features(
                 (F.col("terminals_1h") / F.col("rows_1h")).alias("customer_terminal_diversity_1h"),
             )
             _write_batch(result, feats, batch_id)
+            last_seen.commit(fresh, batch_id)
             ledger.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
@@ -119,13 +176,14 @@ def stream_score_and_flag(
     """Score each arriving transaction with a saved bundle and flag it by the bundle's policy."""
     model, policy = load_bundle(spark, bundle_path)
     ledger = Ledger(spark, f"{out}/seen")
+    last_seen = LastSeen(spark, f"{out}/last_seen")
     features_path = f"{out}/features"
     flagged = f"{out}/flagged"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = ledger.fresh(batch.select(*LIVE_COLUMNS), batch_id).persist()
         try:
-            tx = with_history(ledger, fresh, batch_id)
+            tx = with_history(ledger, last_seen, fresh, batch_id)
             feats = windows.build_features(tx.drop("received_at"), origin)
             new = feats.join(tx.where("_new").select("transaction_id"), "transaction_id", "left_semi")
             # The batch's features are stored first: the scoring plan then starts
@@ -136,6 +194,7 @@ def stream_score_and_flag(
                 "transaction_id", "customer_id", "tx_datetime", "fraud_score", "prediction"
             )
             _write_batch(scored, flagged, batch_id)
+            last_seen.commit(fresh, batch_id)
             ledger.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
