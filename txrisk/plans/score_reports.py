@@ -16,6 +16,7 @@ from txrisk.functions.scores import DEFAULT_FPR_BUDGETS, fraud_score
 from txrisk.functions.time import MICROS_PER_DAY, micros, utc_date
 from txrisk.operators import metrics as m
 from txrisk.operators.reports import approx_quantiles
+from txrisk.plans.workspace import materialize
 from txrisk.sources.payments import first_received, load_payments
 from txrisk.sources.scores import load_labelled_scores, load_score_log, scored_rows
 
@@ -27,6 +28,11 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_labelled_scores(spark, data_dir)
 
 
+def _labelled_once(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Labelled scores written once, for jobs that read them in several branches."""
+    return materialize(spark, _labelled(spark, data_dir), job, "labelled_scores")
+
+
 def extract_fraud_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability of every logged score row (repeats kept)."""
     return load_score_log(spark, data_dir).select(
@@ -72,7 +78,7 @@ def pr_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_auc_binned_job(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
     """PR-AUC per model version from a curve down-sampled to about ``num_bins`` points."""
-    return m.pr_auc_binned(_labelled(spark, data_dir), V, score=S, num_bins=num_bins)
+    return m.pr_auc_binned(_labelled_once(spark, data_dir, "pr_auc_binned"), V, score=S, num_bins=num_bins)
 
 
 def precision_recall_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +115,7 @@ def evaluate_holdout(labelled: DataFrame, threshold: float = 0.5, days: int = 7)
 
 def evaluate_holdout_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Holdout recall, fpr and PR-AUC per model version at a frozen threshold."""
-    return evaluate_holdout(_labelled(spark, data_dir), threshold)
+    return evaluate_holdout(_labelled_once(spark, data_dir, "evaluate_holdout"), threshold)
 
 
 def compare_model_versions(labelled: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def compare_model_versions(labelled: DataFrame) -> DataFrame:
 
 def compare_model_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side quality of the logged model versions."""
-    return compare_model_versions(_labelled(spark, data_dir))
+    return compare_model_versions(_labelled_once(spark, data_dir, "compare_model_versions"))
 
 
 def score_calibration_job(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
