@@ -212,19 +212,27 @@ def standardize(assembled: DataFrame, train_filter: Column, keep=("transaction_i
     """z-scores of the 23 inputs with training means and sample standard deviations.
 
     Statistics come from one aggregate over the rows where ``train_filter``
-    holds; the one-row result is broadcast (its size is fixed) to every row.
-    A zero standard deviation gives 0.0; non-finite statistics propagate.
+    holds; the 46 numbers are collected and applied as literals, so scaling is
+    a plain projection. A zero standard deviation gives 0.0; non-finite
+    statistics propagate.
     """
-    stats = assembled.where(train_filter).agg(
-        *[F.avg(c).alias(f"_mu_{c}") for c in MODEL_INPUTS],
-        *[F.stddev_samp(c).alias(f"_sd_{c}") for c in MODEL_INPUTS],
+    stats = (
+        assembled.where(train_filter)
+        .agg(
+            *[F.avg(c).alias(f"mu_{c}") for c in MODEL_INPUTS],
+            *[F.stddev_samp(c).alias(f"sd_{c}") for c in MODEL_INPUTS],
+        )
+        .collect()[0]
     )
-    joined = assembled.crossJoin(F.broadcast(stats))
-    z = [
-        F.when(F.col(f"_sd_{c}") == 0, F.lit(0.0))
-        .otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
-        .alias(c)
-        for c in MODEL_INPUTS
-    ]
-    return joined.select(*keep, *z)
 
+    def lit(v):
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+    z = []
+    for c in MODEL_INPUTS:
+        mu, sd = stats[f"mu_{c}"], stats[f"sd_{c}"]
+        if sd is not None and sd == 0.0:
+            z.append(F.lit(0.0).alias(c))
+        else:
+            z.append(((F.col(c) - lit(mu)) / lit(sd)).alias(c))
+    return assembled.select(*keep, *z)

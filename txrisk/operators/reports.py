@@ -246,8 +246,7 @@ def raw_quality_report(payments: DataFrame, terminals: DataFrame, late_seconds:
         per_terminal.join(terminals.select("terminal_id"), "terminal_id", "left_anti")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("sus_terminal_id"))
     )
-    wide = base.crossJoin(repeated).crossJoin(unregistered)
-    suspects = {"tx_amount", "tx_fraud", "tx_datetime", "transaction_id", "terminal_id"}
+    suspects = {"tx_amount", "tx_fraud", "tx_datetime"}
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -256,9 +255,20 @@ def raw_quality_report(payments: DataFrame, terminals: DataFrame, late_seconds:
         )
         for c in RAW_COLUMNS
     ]
-    return wide.select("rows", F.explode(F.array(*entries)).alias("e")).select(
+    per_column = base.select("rows", F.explode(F.array(*entries)).alias("e")).select(
         "e.column_name", "rows", "e.null_count", "e.suspect_count"
     )
+    keyed = repeated.select(
+        F.lit("transaction_id").alias("column_name"), F.col("sus_transaction_id").alias("_extra")
+    ).unionByName(
+        unregistered.select(F.lit("terminal_id").alias("column_name"), F.col("sus_terminal_id").alias("_extra"))
+    )
+    return per_column.join(keyed, "column_name", "left").select(
+        "column_name",
+        "rows",
+        "null_count",
+        F.coalesce(F.col("_extra"), F.col("suspect_count")).alias("suspect_count"),
+    )
 
 
 def approx_daily_distinct(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
