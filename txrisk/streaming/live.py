@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -163,17 +164,15 @@ def stream_velocity_features(
     return spark.read.parquet(feats).drop("_batch")
 
 
-def stream_score_and_flag(
+def _score_and_flag_writer(
     spark: SparkSession,
     source: str,
     bundle_path: str,
     out: str,
-    checkpoint: str,
-    origin: datetime = TRAINING_ORIGIN,
-    max_files: int | None = None,
-    pattern: str | None = None,
-) -> DataFrame:
-    """Score each arriving transaction with a saved bundle and flag it by the bundle's policy."""
+    origin: datetime,
+    max_files: int | None,
+    pattern: str | None,
+):
     model, policy = load_bundle(spark, bundle_path)
     ledger = Ledger(spark, f"{out}/seen")
     last_seen = LastSeen(spark, f"{out}/last_seen")
@@ -199,5 +198,38 @@ def stream_score_and_flag(
         finally:
             fresh.unpersist()
 
-    _run(read_payment_stream(spark, source, max_files, pattern).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(flagged).drop("_batch")
+    return read_payment_stream(spark, source, max_files, pattern).writeStream.foreachBatch(merge)
+
+
+def stream_score_and_flag(
+    spark: SparkSession,
+    source: str,
+    bundle_path: str,
+    out: str,
+    checkpoint: str,
+    origin: datetime = TRAINING_ORIGIN,
+    max_files: int | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Score each arriving transaction with a saved bundle and flag it by the bundle's policy.
+
+    Processes the files present and returns the flagged table; ``start_score_and_flag``
+    runs the same stream continuously.
+    """
+    _run(_score_and_flag_writer(spark, source, bundle_path, out, origin, max_files, pattern), checkpoint)
+    return spark.read.parquet(f"{out}/flagged").drop("_batch")
+
+
+def start_score_and_flag(
+    spark: SparkSession,
+    source: str,
+    bundle_path: str,
+    out: str,
+    checkpoint: str,
+    interval: str = "5 seconds",
+    origin: datetime = TRAINING_ORIGIN,
+    pattern: str | None = None,
+) -> StreamingQuery:
+    """Start live scoring with a processing-time trigger; returns the running query."""
+    writer = _score_and_flag_writer(spark, source, bundle_path, out, origin, None, pattern)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
