@@ -1,4 +1,8 @@
-"""Batch ingestion and streaming jobs: reruns, restarts and replays leave exact results."""
+"""Batch ingestion and streaming jobs: reruns, restarts and replays leave exact results.
+
+Feeds are the test tables re-cut into arrival-ordered files; the bundle policy
+and the mistyped copy of the feed are made up for the tests.
+"""
 
 import os
 

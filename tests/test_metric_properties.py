@@ -1,4 +1,7 @@
-"""Property checks of the metric operators against plain-Python brute force."""
+"""Property checks of the metric operators against plain-Python brute force.
+
+The (group, score, label) rows are generated, made up for the tests.
+"""
 
 import pytest
 from hypothesis import HealthCheck, given, settings

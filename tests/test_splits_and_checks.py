@@ -1,4 +1,7 @@
-"""Splits, class weights, ratios and the feature-table checks on small built tables."""
+"""Splits, class weights, ratios and the feature-table checks on small built tables.
+
+Rows built inside these tests are made up for the tests.
+"""
 
 from datetime import datetime, timedelta, timezone
 

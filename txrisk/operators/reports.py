@@ -159,7 +159,7 @@ def cardholder_spend_vs_profile(tx: DataFrame, cardholders: DataFrame, feed_days
     )
     return joined.select(
         "customer_id",
-        F.lower(F.trim(F.col("segment"))).alias("segment"),
+        F.lower(F.regexp_replace(F.col("segment"), r"^\s+|\s+$", "")).alias("segment"),
         rows.alias("observed_rows"),
         "observed_mean",
         (rows / F.lit(float(feed_days))).alias("observed_per_day"),

@@ -142,7 +142,7 @@ FROM d GROUP BY 1
 CARDHOLDER_SPEND_VS_PROFILE_SQL = f"""
 WITH {TIMED_TRANSACTIONS_SQL},
 o AS (SELECT customer_id, count(*) AS n, avg(tx_amount) AS m FROM t GROUP BY customer_id)
-SELECT c.customer_id, lower(trim(c.segment)) AS segment, coalesce(o.n, 0) AS observed_rows,
+SELECT c.customer_id, lower(regexp_replace(c.segment, '^\\s+|\\s+$', '', 'g')) AS segment, coalesce(o.n, 0) AS observed_rows,
   o.m AS observed_mean, coalesce(o.n, 0) / 56.0 AS observed_per_day, c.mean_amount AS profile_mean,
   CASE WHEN c.std_amount <> 0 AND o.m IS NOT NULL THEN (o.m - c.mean_amount) / c.std_amount END AS amount_z
 FROM cardholders c LEFT JOIN o ON o.customer_id = c.customer_id
