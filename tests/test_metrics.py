@@ -110,3 +110,16 @@ def test_top_k_ranks_with_ties(spark):
     )
     out = m.top_k(df, ["g"], [F.col("s").desc(), F.col("transaction_id"), F.col("score_id")], 2).collect()
     assert [(r["rank"], r["score_id"]) for r in sorted(out, key=lambda r: r["rank"])] == [(1, 2), (2, 1)]
+
+
+def test_binned_area_close_to_mllib_default(spark, sf001):
+    from txrisk.sources.scores import load_labelled_scores
+
+    ls = load_labelled_scores(spark, sf001).where(F.col("model_version") == "rf-2026.03.30")
+    ours = m.pr_auc_binned(ls, "model_version", score="fraud_score").collect()[0]["pr_auc"]
+    exact = m.pr_auc(ls, "model_version", score="fraud_score").collect()[0]["pr_auc"]
+    to_vec = F.udf(lambda s: Vectors.dense([1.0 - s, s]), VectorUDT())
+    ev = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", metricName="areaUnderPR")
+    theirs = ev.evaluate(ls.select(to_vec("fraud_score").alias("raw"), F.col("label").cast("double")))
+    assert ours == pytest.approx(theirs, abs=5e-3)
+    assert ours == pytest.approx(exact, abs=2e-2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.ratios import add_relative_features
 from txrisk.operators import feature_checks as fc
 from txrisk.operators import splits as sp
-from txrisk.schema import MODEL_INPUTS
+from txrisk.schema import MODEL_INPUTS, REQUIRED_COLUMNS
 from txrisk.sources.tables import table_path
 
 
@@ -241,3 +241,25 @@ q AS (SELECT * EXCLUDE ({", ".join(MODEL_INPUTS[:4])}),
   FROM r)
 SELECT * FROM q WHERE reason IS NOT NULL
 """
+
+
+# Spark's simple type names of the DuckDB types the feature table is stored with.
+_SPARK_TYPE_SQL = """CASE typeof({c})
+  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint' WHEN 'BOOLEAN' THEN 'boolean'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'VARCHAR' THEN 'string' ELSE lower(typeof({c})) END"""
+
+
+def _validate_part(c: str) -> str:
+    code = "count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (0, 1))" if c in ("tx_fraud", "customer_has_prev_tx") else "0"
+    return (
+        f"SELECT '{c}' AS column_name, true AS present, any_value({_SPARK_TYPE_SQL.format(c=c)}) AS spark_type, "
+        f"count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {_isnan(f'CAST({c} AS VARCHAR)')}) AS nan_count, "
+        f"count(*) FILTER (WHERE typeof({c}) IN ('DOUBLE', 'FLOAT') AND isinf(TRY_CAST({c} AS DOUBLE))) AS infinite_count, "
+        f"CAST({code.format(c=c)} AS BIGINT) AS bad_code_count FROM tx_features"
+    )
+
+
+VALIDATE_FEATURE_TABLE_SQL = "\nUNION ALL\n".join(_validate_part(c) for c in REQUIRED_COLUMNS)
