@@ -303,3 +303,24 @@ def build_features(tx: DataFrame, origin, bucket_micros: int = DEFAULT_BUCKET_MI
         sin_h.alias("hour_sin"),
         cos_h.alias("hour_cos"),
     )
+
+
+def terminal_novelty(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Whether each transaction is its customer's first use of the terminal, and seconds since the last use.
+
+    Uses are ordered per (customer, terminal) by (time, id), with the bucketed
+    neighbour lookup, so a busy customer at one terminal is still split over
+    tasks. Rows without a terminal get nulls.
+    """
+    base = tx.where(F.col("terminal_id").isNotNull()).select(
+        "transaction_id", "customer_id", "terminal_id", micros("tx_datetime").alias("_ts")
+    )
+    nb = previous_and_next(
+        base, ["customer_id", "terminal_id"], "_ts", tie=["transaction_id"], bucket_micros=bucket_micros,
+        want_next=False,
+    ).select(
+        "transaction_id",
+        F.when(F.col("prev").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("first_use_of_terminal"),
+        ((F.col("_ts") - F.col("prev._ts")) / F.lit(float(MICROS_PER_SECOND))).alias("seconds_since_terminal_use"),
+    )
+    return tx.select("transaction_id", "customer_id", "terminal_id").join(nb, "transaction_id", "left")

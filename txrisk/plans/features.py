@@ -292,3 +292,20 @@ f AS (
 )
 SELECT * FROM f
 """
+
+
+def terminal_novelty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: first use of the terminal by its customer, and seconds since the previous use."""
+    return windows.terminal_novelty(_timed_once(spark, data_dir, "terminal_novelty"))
+
+
+TERMINAL_NOVELTY_SQL = f"""
+WITH {TIMED_TRANSACTIONS_SQL},
+n AS (SELECT transaction_id,
+        CAST(CASE WHEN lag(us) OVER w IS NULL THEN 1 ELSE 0 END AS INTEGER) AS first_use_of_terminal,
+        (us - lag(us) OVER w) / 1e6 AS seconds_since_terminal_use
+      FROM t WHERE terminal_id IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_id, terminal_id ORDER BY us, transaction_id))
+SELECT t.transaction_id, t.customer_id, t.terminal_id, n.first_use_of_terminal, n.seconds_since_terminal_use
+FROM t LEFT JOIN n USING (transaction_id)
+"""
