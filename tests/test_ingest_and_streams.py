@@ -116,7 +116,7 @@ def test_stream_policy_monitor_matches_sql_after_restart(spark, sf001, tmp_path)
 
 
 def test_stream_velocity_features_equal_batch_in_order(spark, sf001, tmp_path):
-    from txrisk.plans.features import VELOCITY_COUNTS_SQL, UNIQUE_TERMINALS_SQL
+    from txrisk.plans.features import ROLLING_24H_CUSTOMER_STATS_SQL, UNIQUE_TERMINALS_SQL, VELOCITY_COUNTS_SQL
     from txrisk.streaming import live
 
     staged = arrival_files(table_path(sf001, "payments"), str(tmp_path / "staged"), "tx_datetime", 4)
@@ -130,6 +130,14 @@ def test_stream_velocity_features_equal_batch_in_order(spark, sf001, tmp_path):
     result = live.stream_velocity_features(spark, feed, out, ckpt, max_files=1)
     con = duck(sf001)
     assert_same(result.select("transaction_id", "customer_tx_count_5m", "customer_tx_count_1h"), con, VELOCITY_COUNTS_SQL)
+    rolling = result.select(
+        "transaction_id", F.col("customer_amount_sum_24h"), F.col("customer_tx_count_24h")
+    )
+    assert_same(
+        rolling,
+        con,
+        f"SELECT transaction_id, customer_amount_sum_24h, customer_tx_count_24h FROM ({ROLLING_24H_CUSTOMER_STATS_SQL}) r",
+    )
     assert_same(
         result.select(
             "transaction_id",

@@ -137,8 +137,7 @@ def stream_velocity_features(
         fresh = ledger.fresh(batch.select(*LIVE_COLUMNS), batch_id).persist()
         try:
             tx = with_history(ledger, last_seen, fresh, batch_id)
-            short = {"5m": windows.SPANS["5m"], "1h": windows.SPANS["1h"]}
-            w = windows.customer_window_totals(tx, short, terminal_spans=windows.SPANS)
+            w = windows.customer_window_totals(tx, windows.SPANS, terminal_spans=windows.SPANS)
             new = tx.where("_new").select("transaction_id", "customer_id", "tx_datetime")
             result = new.join(w, "transaction_id", "inner").select(
                 "transaction_id",
@@ -148,6 +147,8 @@ def stream_velocity_features(
                 F.col("rows_1h").alias("customer_tx_count_1h"),
                 (F.col("cents_5m") / F.lit(100.0)).alias("customer_amount_sum_5m"),
                 (F.col("cents_1h") / F.lit(100.0)).alias("customer_amount_sum_1h"),
+                F.col("rows_24h").alias("customer_tx_count_24h"),
+                (F.col("cents_24h") / F.lit(100.0)).alias("customer_amount_sum_24h"),
                 F.col("terminals_5m").alias("customer_unique_terminals_5m"),
                 F.col("terminals_1h").alias("customer_unique_terminals_1h"),
                 F.col("terminals_24h").alias("customer_unique_terminals_24h"),
