@@ -11,27 +11,18 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a local master with no setting, a fresh scratch folder is used and set
-    as the checkpoint folder. On a cluster the setting is required, because a
-    machine-local folder would not be visible to every executor.
+    Without that setting, it is the checkpoint folder set on the Spark context. On a
+    local master a fresh scratch folder becomes that folder if there is none. A
+    cluster needs the setting, because its executors can't see a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="txrisk-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: point it at the shared folder."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/txrisk-rdd")
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-"))
+        root = context.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
