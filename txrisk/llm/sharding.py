@@ -108,8 +108,8 @@ def shard_of(slot_map: Sequence[int], id_col: str = "doc_id", text_col: str = "t
     return _lookup(slot_map, slot_of(id_col, text_col, len(slot_map))).cast("int")
 
 
-def place_in_shard(slot_map: Sequence[int], counts: Sequence[int], id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """A record's place in its shard, 0, 1, 2 and on, in order of slot and id.
+def place_in_shard(slot_map: Sequence[int], counts: Sequence[int], slot_col: str, *order: str) -> Column:
+    """A record's place in its shard, 0, 1, 2 and on, by slot and then by the columns of ``order``.
 
     The places before a slot are known from the slots' row counts, so rows are
     only numbered within a slot, never within a whole shard.
@@ -118,9 +118,8 @@ def place_in_shard(slot_map: Sequence[int], counts: Sequence[int], id_col: str =
     for slot, shard in enumerate(slot_map):
         start.append(before.get(shard, 0))
         before[shard] = start[-1] + counts[slot]
-    slot = slot_of(id_col, text_col, len(slot_map))
-    within = F.row_number().over(Window.partitionBy(slot).orderBy(id_col, F.crc32(text_col)))
-    return _lookup(start, slot) + within - 1
+    within = F.row_number().over(Window.partitionBy(slot_col).orderBy(*order))
+    return _lookup(start, F.col(slot_col)) + within - 1
 
 
 def even_slot_map(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, path: str | None = None) -> tuple[list[int], list[int]]:
@@ -143,13 +142,14 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     slot_map, counts = even_slot_map(spark, docs)
-    return docs.select(
+    # Texts are reduced to size and checksum before rows are numbered, so none is shuffled.
+    rows = docs.select(
         "doc_id",
         record_size().alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
         F.lit("bytes").alias("law"),
         shard_of(slot_map).alias("shard"),
-        place_in_shard(slot_map, counts).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
         slot_of().alias("virtual_slot"),
     )
+    place = place_in_shard(slot_map, counts, "virtual_slot", "doc_id", "text_crc32")
+    return rows.select("doc_id", "size", "text_crc32", "law", "shard", place.alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
