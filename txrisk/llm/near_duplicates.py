@@ -7,8 +7,9 @@ retained values, the rarest ones. The union of two sketches then estimates the
 overlap, and pairs that may pass are compared on their full sets.
 
 Large groups of copies would make too many pairs. So all documents with a value
-are first compared with the most central one among them. Only documents that
-this leaves in different groups are compared with each other.
+are first compared with the most central one among them. The documents around
+one central document are a family. Only where this leaves a family in several
+groups are its members compared with each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RETAINED = 32
 DEVIATIONS = 6
+BLOCK_SHINGLES = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,16 +126,48 @@ def _with_central(lists: DataFrame) -> DataFrame:
     return lists.join(central, "value").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _across_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a list's nodes that are still in different groups."""
-    members = lists.join(groups, "node", "left").select("value", "node", F.coalesce("component", "node").alias("group"))
-    sizes = members.groupBy("value", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("value").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("all"))
-    members = members.join(largest.where("groups > 1 and all > 2"), "value")
-    outside = members.where("group != largest").select("value", F.col("node").alias("a"), F.col("group").alias("group_a"))
-    others = members.select("value", F.col("node").alias("b"), "group", "largest")
-    apart = (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("b")))
-    return outside.join(others, "value").where(apart).select("a", "b").distinct()
+def links_between(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets of different groups, one for each set and group it reaches.
+
+    Sets of the largest group are not looked up: links to them are found from the other end.
+    """
+    sizes = np.array([len(found) for found in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    labels, counts = np.unique(groups, return_counts=True)
+    links = []
+    for i in np.flatnonzero(groups != labels[counts.argmax()]):
+        own = np.zeros(len(values), bool)
+        own[codes[starts[i] : starts[i] + sizes[i]]] = True
+        shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (groups != groups[i]))
+        links += [(i, near[first]) for first in np.unique(groups[near], return_index=True)[1]]
+    return links
+
+
+def _across_groups(families: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links within families between nodes that are still in different groups."""
+    members = families.select("b", F.col("a").alias("node")).union(families.select("b", F.col("b").alias("node")).distinct())
+    members = members.join(nodes.select("node", "n_shingles"), "node").join(groups, "node", "left")
+    members = members.select("b", "node", "n_shingles", F.coalesce("component", "node").alias("group"))
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    split = members.groupBy("b").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"), blocks)
+    split = split.where("least != most and n > 2").select("b", "blocks")
+
+    # A family of several blocks is compared two blocks at a time.
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = members.join(split, "b").select("b", "node", "group", "blocks", block.alias("block"), other.alias("other"))
+    placed = placed.where("blocks = 1 or block != other").select(
+        "b", F.col("node").alias("id"), "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        links = links_between([shingles(text, size) for text in rows["text"]], rows["group"].to_numpy(), round(100 * similarity))
+        ids = rows["id"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"])
+
+    return docs.join(placed, "id").groupBy("b", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -156,12 +190,13 @@ def near_duplicates(
     linkable = sketches.where("id is not null and n_shingles > 0")
     # Equal sets are one node, named after its smallest id.
     same = materialize(spark, linkable.groupBy("same").agg(F.min("id").alias("node")), "near_duplicates", "same")
-    nodes = linkable.join(same, "same").where("id = node").select("node", "retained")
+    nodes = linkable.join(same, "same").where("id = node").select("node", "n_shingles", "retained")
 
     lists = materialize(spark, _inverted_lists(nodes, similarity), "near_duplicates", "lists")
-    links = _confirmed(spark, _with_central(lists), nodes, docs, shingle_words, similarity)
+    families = materialize(spark, _with_central(lists), "near_duplicates", "families")
+    links = _confirmed(spark, families, nodes, docs, shingle_words, similarity)
     groups = connected_components(spark, links)
-    rest = _confirmed(spark, _across_groups(lists, groups), nodes, docs, shingle_words, similarity)
+    rest = _across_groups(families, groups, nodes, docs, shingle_words, similarity)
     # An id with several texts can belong to several nodes, which are then one.
     shared_ids = linkable.join(same, "same").where("id != node").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     groups = connected_components(spark, links.union(rest).union(shared_ids.select("a", "b")))
