@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,7 @@ def index_items(items: list[tuple[int, str]], size: int = SEED_WORDS) -> Items:
         words[key] = np.array([numbers.setdefault(word, len(numbers)) for word in found], np.int64)
         for at, seed in enumerate(seed_hashes(words[key], size).tolist()):
             places[seed].append((key, at))
-    return Items(numbers, words, np.array(sorted(places), np.uint64), dict(places))
+    return Items(numbers, words, np.array(sorted(places.keys() - {0}), np.uint64), dict(places))
 
 
 def tile(matches: set[tuple[int, int]], size: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -98,12 +99,14 @@ def leaks(items: Items, text: str | None, min_coverage: float = MIN_COVERAGE, si
     """Items of which the text covers at least ``min_coverage``, with coverage and tiles."""
     found = WORD.findall((text or "").lower())
     number = items.numbers.get
-    hashes = seed_hashes(np.fromiter((number(word, UNKNOWN) for word in found), np.int64, len(found)), size)
+    hashes = seed_hashes(np.fromiter(map(number, found, repeat(UNKNOWN)), np.int64, len(found)), size)
     shared = np.flatnonzero(hashes)
-    shared = shared[np.isin(hashes[shared], items.seeds)]
+    if len(items.seeds):
+        nearest = np.searchsorted(items.seeds, hashes[shared]).clip(max=len(items.seeds) - 1)
+        shared = shared[items.seeds[nearest] == hashes[shared]]
     matches = defaultdict(set)
     for at in shared.tolist():
-        for item, place in items.places[int(hashes[at])]:
+        for item, place in items.places.get(int(hashes[at]), ()):
             matches[item].add((place, at))
     result = []
     for item, places in matches.items():
