@@ -146,27 +146,6 @@ def complete_inputs(df_with_ratios: DataFrame) -> Column:
     return ok
 
 
-def finite_inputs(df_with_ratios: DataFrame) -> Column:
-    """True when all 23 inputs are finite numbers (no null, NaN or infinity)."""
-    ok = F.lit(True)
-    for c in MODEL_INPUTS:
-        v = F.col(c).cast("double")
-        ok = ok & v.isNotNull() & ~F.isnan(v) & ~v.isin(float("inf"), float("-inf"))
-    return ok
-
-
-def fittable(df: DataFrame) -> DataFrame:
-    """Rows a tree learner accepts: every model input finite. Columns are unchanged.
-
-    Spark's tree learners reject non-finite feature vectors, and a single
-    infinite training value also makes that slot's standardisation NaN for
-    every row, so rows with an infinite input are kept out of fitting (they are
-    still weighed, and still scored).
-    """
-    with_ratios = add_relative_features(df)
-    return with_ratios.where(finite_inputs(with_ratios)).select(*df.columns)
-
-
 def assemble_inputs(features: DataFrame, keep=("transaction_id",)) -> DataFrame:
     """The 23 model inputs per row as doubles; rows with a null or NaN input are dropped."""
     with_ratios = add_relative_features(features)
@@ -212,8 +191,8 @@ def standardize(assembled: DataFrame, train_filter: Column, keep=("transaction_i
     """z-scores of the 23 inputs with training means and sample standard deviations.
 
     Statistics come from one aggregate over the rows where ``train_filter``
-    holds; the 46 numbers are collected and applied as literals, so scaling is
-    a plain projection. A zero standard deviation gives 0.0; non-finite
+    holds; the statistics are collected and applied as literals, so scaling is
+    a plain projection. A constant column gives 0.0; non-finite
     statistics propagate.
     """
     stats = (
@@ -221,6 +200,7 @@ def standardize(assembled: DataFrame, train_filter: Column, keep=("transaction_i
         .agg(
             *[F.avg(c).alias(f"mu_{c}") for c in MODEL_INPUTS],
             *[F.stddev_samp(c).alias(f"sd_{c}") for c in MODEL_INPUTS],
+            *[(F.min(c) == F.max(c)).alias(f"constant_{c}") for c in MODEL_INPUTS],
         )
         .collect()[0]
     )
@@ -231,7 +211,7 @@ def standardize(assembled: DataFrame, train_filter: Column, keep=("transaction_i
     z = []
     for c in MODEL_INPUTS:
         mu, sd = stats[f"mu_{c}"], stats[f"sd_{c}"]
-        if sd is not None and sd == 0.0:
+        if sd is not None and stats[f"constant_{c}"]:  # rounding can leave sd just above 0
             z.append(F.lit(0.0).alias(c))
         else:
             z.append(((F.col(c) - lit(mu)) / lit(sd)).alias(c))

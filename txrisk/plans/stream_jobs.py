@@ -12,22 +12,18 @@ from txrisk.sources.tables import table_path
 from txrisk.streaming import jobs, live
 from txrisk.plans.feature_table import scan_feature_table
 
-# File names of the feed tables inside a data folder, as stream sources.
-PAYMENTS_FILES = "payments.parquet"
-SCORE_LOG_FILES = "score_log.parquet"
-
 
 def stream_ingest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_ingest_transactions")
     return jobs.stream_ingest_transactions(
-        spark, data_dir, f"{out}/table", f"{out}/checkpoint", pattern=PAYMENTS_FILES
+        spark, table_path(data_dir, "payments"), f"{out}/table", f"{out}/checkpoint"
     )
 
 
 def stream_hourly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_hourly_volume")
     return jobs.stream_hourly_volume(
-        spark, data_dir, f"{out}/state", f"{out}/checkpoint", pattern=PAYMENTS_FILES
+        spark, table_path(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
     ).select("window_start", "rows", "amount_sum", "fraud_rows", "late_dropped")
 
 
@@ -42,14 +38,14 @@ def stream_policy_monitor_job(spark: SparkSession, data_dir: str, threshold: flo
         "labels",
     )
     return jobs.stream_policy_monitor(
-        spark, data_dir, labels, f"{out}/state", f"{out}/checkpoint", threshold, pattern=SCORE_LOG_FILES
+        spark, table_path(data_dir, "score_log"), labels, f"{out}/state", f"{out}/checkpoint", threshold
     )
 
 
 def stream_velocity_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_velocity_features")
     return live.stream_velocity_features(
-        spark, data_dir, f"{out}/state", f"{out}/checkpoint", pattern=PAYMENTS_FILES
+        spark, table_path(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
     )
 
 
@@ -59,7 +55,7 @@ def stream_score_and_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "tx_features")
     retrain(spark, scan_feature_table(spark, path), path, f"{out}/bundle", None)
     return live.stream_score_and_flag(
-        spark, data_dir, f"{out}/bundle", f"{out}/state", f"{out}/checkpoint", pattern=PAYMENTS_FILES
+        spark, table_path(data_dir, "payments"), f"{out}/bundle", f"{out}/state", f"{out}/checkpoint"
     )
 
 

@@ -38,9 +38,12 @@ def check_schema(df: DataFrame, expected=PAYMENTS_SCHEMA) -> None:
         raise SchemaMismatchError("files do not match the declared schema: " + "; ".join(problems))
 
 
-def read_payments(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read raw transaction files; with ``strict`` the stored types must equal the declared ones."""
-    df = spark.read.parquet(path)
+def read_payments(spark: SparkSession, path: str, strict: bool = True, every_file: bool = False) -> DataFrame:
+    """Read raw transaction files; with ``strict`` the stored types must equal the declared ones.
+
+    Types are taken from one file, or with ``every_file`` from all, which fails where two differ.
+    """
+    df = spark.read.option("mergeSchema", every_file).parquet(path)
     if strict:
         check_schema(df)
     return df.select(*PAYMENTS_COLUMNS)
@@ -64,14 +67,13 @@ def first_received(
     keep = [c for c in (columns or PAYMENTS_COLUMNS) if c != "transaction_id"]
     if "received_at" not in keep:
         keep.append("received_at")
-    aggs = [F.min_by(F.struct(*keep), F.col("received_at")).alias("_kept")]
+    # One min_by per column, not of a struct, so that Spark aggregates by hash instead of sorting.
+    # Copies with an equal received_at carry equal values.
+    aggs = [F.min_by(c, "received_at").alias(c) for c in keep]
     if with_copies:
         aggs += [F.count(F.lit(1)).alias("copies"), F.max("received_at").alias("last_received_at")]
     out = payments.groupBy("transaction_id").agg(*aggs)
-    cols = [F.col("transaction_id")] + [F.col(f"_kept.{c}").alias(c) for c in keep]
-    if with_copies:
-        cols += [F.col("copies"), F.col("last_received_at")]
-    return out.select(*cols)
+    return out
 
 
 def timed_transactions(payments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

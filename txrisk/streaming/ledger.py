@@ -3,9 +3,8 @@
 A ledger is a Parquet table partitioned by ``_date`` (UTC date of the event
 time) and ``_batch`` (the micro-batch id). For batch N, the fresh rows are the
 first-received copy of each id in the batch, minus ids stored by batches before
-N. Copies of a transaction share their event time, so only the stored
-partitions of the dates present in the batch (and of the null date) are read:
-the cost of a batch follows the dates it touches, not the length of the feed.
+N. A copy can name another date than the stored row, so ids are compared with the
+whole ledger; only the id column is read, within the batch's range of ids.
 
 Writing the fresh rows replaces the ``_batch=N`` partitions (dynamic partition
 overwrite), so a batch that is replayed after a failure yields the same rows and
@@ -40,24 +39,20 @@ class Ledger:
     def stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First copy of each id in ``batch`` whose id no earlier batch stored."""
         cols = [c for c in batch.columns if c != self.key]
-        first = batch.groupBy(self.key).agg(F.min_by(F.struct(*cols), F.col(self.order)).alias("_r")).select(
-            self.key, *[F.col(f"_r.{c}").alias(c) for c in cols]
-        )
+        first = batch.groupBy(self.key).agg(*[F.min_by(c, self.order).alias(c) for c in cols])
         stored = self.stored()
         if stored is None:
             return first
-        dates = [
-            r[0] for r in first.select(utc_date(self.time_col)).distinct().collect() if r[0] is not None
-        ]
-        earlier = stored.where(
-            (F.col("_batch") < batch_id) & (F.col("_date").isin(dates) | F.col("_date").isNull())
-        ).select(self.key)
+        low, high = batch.agg(F.min(self.key), F.max(self.key)).first()
+        earlier = stored.where((F.col("_batch") < batch_id) & F.col(self.key).between(low, high)).select(self.key)
         return first.join(earlier, self.key, "left_anti")
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
