@@ -21,8 +21,9 @@ TRAIN_DOCUMENTS = 8000
 BUCKETS = 1 << 18
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 PASSES = 12
-RATE = 0.1
-SHRINK = 1e-5
+RATE = 0.3
+SHRINK = 1e-3
+DEVIATIONS = 4
 GRADES = 3
 GOOD = 2
 
@@ -45,13 +46,37 @@ def _at_least(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -30, 30)))
 
 
+def telling(texts: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """Buckets whose share of texts differs between grades by more than DEVIATIONS standard errors.
+
+    Rare and evenly spread words would only be learned by heart.
+    """
+    def texts_with(chosen: np.ndarray) -> np.ndarray:
+        words = [words for words, use in zip(texts, chosen, strict=True) if use]
+        return np.bincount(np.concatenate(words), minlength=BUCKETS) if words else np.zeros(BUCKETS)
+
+    found = np.zeros(BUCKETS, bool)
+    total = texts_with(grades >= 0)
+    share = total / max(len(texts), 1)
+    for grade in range(1, GRADES):
+        high = (grades >= grade).sum()
+        low = len(texts) - high
+        if high and low:
+            above = texts_with(grades >= grade)
+            error = np.sqrt(share * (1 - share) * (1 / high + 1 / low)) + 1e-9
+            found |= np.abs(above / high - (total - above) / low) > DEVIATIONS * error
+    return found
+
+
 def fit(texts: list[np.ndarray], grades: np.ndarray, passes: int = PASSES) -> Model:
     """Maximum likelihood by stochastic gradient steps that shrink with use (Adagrad).
 
     A grade's probability is the difference of two neighbouring tails. Its
     gradient by the score is one minus the sum of both tails.
     """
-    shares = np.array([(grades >= g).mean() for g in range(1, GRADES)]).clip(0.01, 0.99)
+    used_words = telling(texts, grades)
+    texts = [words[used_words[words]] for words in texts]
+    shares = np.array([(grades >= g).sum() / max(len(grades), 1) for g in range(1, GRADES)]).clip(0.01, 0.99)
     weights, thresholds = np.zeros(BUCKETS), -np.log(shares / (1 - shares))
     thresholds = np.maximum.accumulate(thresholds + 1e-3 * np.arange(GRADES - 1))
     used, used_thresholds = np.full(BUCKETS, 1e-3), np.full(GRADES - 1, 1.0)
@@ -59,10 +84,9 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, passes: int = PASSES) -> Mo
     for _ in range(passes):
         for i in order.permutation(len(texts)):
             words, grade = texts[i], grades[i]
-            scale = 1 / np.sqrt(len(words) + 1)
-            tails = np.concatenate(([1.0], _at_least(np.array([weights[words].sum() * scale]), thresholds)[0], [0.0]))
+            tails = np.concatenate(([1.0], _at_least(np.array([weights[words].sum()]), thresholds)[0], [0.0]))
             up, down = tails[grade], tails[grade + 1]
-            slope = (1 - up - down) * scale + SHRINK * weights[words]
+            slope = 1 - up - down - SHRINK * weights[words]
             used[words] += slope**2
             weights[words] += RATE * slope / np.sqrt(used[words])
             by_threshold = np.zeros(GRADES + 1)
@@ -76,7 +100,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, passes: int = PASSES) -> Mo
 
 def tails(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """For each text the probability of at least grade 1, 2 and on."""
-    scores = np.array([model.weights[words].sum() / np.sqrt(len(words) + 1) for words in texts], float)
+    scores = np.array([model.weights[words].sum() for words in texts], float)
     return _at_least(scores, model.thresholds)
 
 
