@@ -25,7 +25,7 @@ SMOOTHING = 0.1
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 LONGEST_WORD = 40
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 UNKNOWN = 1e-8
 UNDETERMINED = "und"
 
