@@ -8,10 +8,9 @@ word, and words seen before are looked up.
 
 from __future__ import annotations
 
-import math
 import os
-import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,20 +21,27 @@ from pyspark.sql import functions as F
 TRAIN_DOCUMENTS = 400
 ROUNDS = 3
 SMOOTHING = 0.1
-WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 LONGEST_WORD = 40
 CACHED_WORDS = 600_000
+WORDS_AT_ONCE = 4096
+LETTERS_AT_ONCE = 1_000_000
 UNKNOWN = 1e-8
+SMALLEST = 1e-300
 UNDETERMINED = "und"
 
 
-class Model(NamedTuple):
-    """Languages in order, and for each word piece its probability in each of them."""
+def lower_letters(text: Column) -> Column:
+    """The text's words of letters in lower case, with one space between them."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}]+", " "))
 
-    languages: list[str]
-    pieces: dict[str, tuple[float, ...]]
-    longest: int
+
+def words_of(letters: str) -> list[str]:
+    """Words of a text that ``lower_letters`` prepared; one of more than 40 letters counts as several."""
+    words = letters.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [word[i : i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
 
 
 def vocabulary(path: str | None = None) -> list[str]:
@@ -44,45 +50,109 @@ def vocabulary(path: str | None = None) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return [p for p in pieces if p == WORD_START or (p == p.lower() and WORD.fullmatch(p.removeprefix(WORD_START)))]
-
-
-def words_of(text: str) -> list[str]:
-    """Lower-case words; a word of more than 40 letters counts as several."""
-    found = WORD.findall(text.lower())
-    if max(map(len, found), default=0) <= LONGEST_WORD:
-        return found
-    return [word[i : i + LONGEST_WORD] for word in found for i in range(0, len(word), LONGEST_WORD)]
-
-
-def _expected_counts(word: str, chance: dict[str, float], longest: int) -> dict[str, float]:
-    """How often each piece occurs in the word, on average over all ways to cut it."""
-    text = WORD_START + word
-    n = len(text)
-    edges = [(i, j, p) for j in range(1, n + 1) for i in range(max(0, j - longest), j) if (p := chance.get(text[i:j], UNKNOWN if j == i + 1 else 0))]
-    forward, backward = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-    for i, j, p in edges:
-        forward[j] += forward[i] * p
-    for i, j, p in sorted(edges, reverse=True):
-        backward[i] += p * backward[j]
-    counts: dict[str, float] = defaultdict(float)
-    for i, j, p in edges:
-        counts[text[i:j]] += forward[i] * p * backward[j] / forward[n]
-    return counts
-
-
-def fit_pieces(words: Counter[str], pieces: list[str], rounds: int = ROUNDS) -> dict[str, float]:
+    return [p for p in pieces if p == WORD_START or (p == p.lower() and p.removeprefix(WORD_START).isalpha())]
+
+
+class PieceTree:
+    """Word pieces as a tree of their beginnings, walked for many words at once.
+
+    Node 0 is outside the tree. ``first`` leads from a letter to its node, and
+    ``step`` from a node and the next letter to the longer beginning.
+    """
+
+    def __init__(self, pieces: list[str]) -> None:
+        beginnings = sorted({piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}, key=lambda b: (len(b), b))
+        self.node = {beginning: i for i, beginning in enumerate(beginnings, 1)}
+        self.longest = max(map(len, pieces), default=1)
+        following = dict.fromkeys(b[-1] for b in beginnings if len(b) > 1)
+        letters = {letter: i for i, letter in enumerate(following | dict.fromkeys(b for b in beginnings if len(b) == 1), 1)}
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(letter) for letter in letters]] = list(letters.values())
+        self.first = np.zeros(len(letters) + 1, np.int32)
+        self.step = np.zeros((len(beginnings) + 1, len(following) + 1), np.int32)
+        for beginning, node in self.node.items():
+            if len(beginning) == 1:
+                self.first[letters[beginning]] = node
+            else:
+                self.step[self.node[beginning[:-1]], letters[beginning[-1]]] = node
+
+    def chances(self, of_pieces: dict[str, tuple[float, ...]], languages: int) -> np.ndarray:
+        """Probabilities by node: 0 for beginnings that aren't pieces, and UNKNOWN for other single letters."""
+        table = np.zeros((len(self.node) + 1, languages))
+        table[[0, *(node for beginning, node in self.node.items() if len(beginning) == 1)]] = UNKNOWN
+        table[[self.node[piece] for piece in of_pieces]] = list(of_pieces.values())
+        return table
+
+    def cuts(self, words: list[str]) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]:
+        """The words' lengths, and every place of a piece in them: start, end, words and their nodes, by rising start."""
+        marked = np.array([WORD_START + word for word in words])
+        letters = self.letter[marked.view(np.uint32).reshape(len(words), -1)]
+        lengths = np.char.str_len(marked)
+        following = np.where(letters < self.step.shape[1], letters, 0)
+        found = []
+        for start in range(letters.shape[1]):
+            rows = np.flatnonzero(lengths > start)
+            nodes = self.first[letters[rows, start]]
+            found.append((start, start + 1, rows, nodes))
+            for end in range(start + 2, min(start + self.longest, letters.shape[1]) + 1):
+                nodes = self.step[nodes, following[rows, end - 1]]
+                inside = np.flatnonzero(nodes)
+                if not len(inside):
+                    break
+                rows, nodes = rows[inside], nodes[inside]
+                found.append((start, end, rows, nodes))
+        return lengths, found
+
+
+def sum_over_cuts(lengths: np.ndarray, cuts: list, chance: np.ndarray) -> np.ndarray:
+    """Forward algorithm: by position, word and language, the probability of the letters so far over all ways to cut them."""
+    sums = np.zeros((lengths.max() + 1, len(lengths), chance.shape[1]))
+    sums[0] = 1
+    for start, end, rows, nodes in cuts:
+        sums[end, rows] += sums[start, rows] * chance[nodes]
+    return sums
+
+
+def _in_blocks(words: list[str]) -> Iterator[list[str]]:
+    """Blocks of words of similar length."""
+    words = sorted(words, key=len)
+    return (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+
+
+def fit_pieces(words: Counter[str], tree: PieceTree, pieces: list[str], rounds: int = ROUNDS) -> np.ndarray:
     """Expectation-maximisation: the pieces' probabilities that best explain one language's words."""
-    longest, known = max(map(len, pieces)), set(pieces)
-    chance = dict.fromkeys(pieces, 1 / len(pieces))
+    blocks = [(np.array([words[word] for word in block]), *tree.cuts(block)) for block in _in_blocks(list(words))]
+    nodes_of_pieces = [tree.node[piece] for piece in pieces]
+    fitted = np.full(len(pieces), 1 / len(pieces))
     for _ in range(rounds):
-        total: dict[str, float] = defaultdict(float)
-        for word, times in words.items():
-            for piece, count in _expected_counts(word, chance, longest).items():
-                total[piece] += times * count
-        everything = sum(total.values()) + SMOOTHING * len(pieces)
-        chance = {piece: (total.get(piece, 0.0) + SMOOTHING) / everything for piece in known}
-    return chance
+        chance = tree.chances({piece: (p,) for piece, p in zip(pieces, fitted, strict=True)}, 1)
+        counts = np.zeros(len(chance))
+        for times, lengths, cuts in blocks:
+            before = sum_over_cuts(lengths, cuts, chance)[:, :, 0]
+            after = np.zeros_like(before)
+            every_word = np.arange(len(lengths))
+            after[lengths, every_word] = times / np.maximum(before[lengths, every_word], SMALLEST)
+            for start, end, rows, nodes in reversed(cuts):
+                share = chance[nodes, 0] * after[end, rows]
+                after[start, rows] += share
+                counts += np.bincount(nodes, before[start, rows] * share, len(counts))
+        fitted = counts[nodes_of_pieces] + SMOOTHING
+        fitted /= fitted.sum()
+    return fitted
+
+
+class Model(NamedTuple):
+    """Languages in order, the tree of word pieces, and each node's probability in each language."""
+
+    languages: list[str]
+    tree: PieceTree
+    chance: np.ndarray
+
+
+def model_of(languages: list[str], pieces: dict[str, tuple[float, ...]]) -> Model:
+    """A model from the pieces' probabilities in each language."""
+    tree = PieceTree(list(pieces))
+    return Model(languages, tree, tree.chances(pieces, len(languages)))
 
 
 def train(spark: SparkSession, labelled: DataFrame, vocabulary_path: str | None = None, documents: int = TRAIN_DOCUMENTS) -> Model:
@@ -92,38 +162,31 @@ def train(spark: SparkSession, labelled: DataFrame, vocabulary_path: str | None
     """
     labelled = labelled.select("text", "lang").dropna()
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return model_of([], {})
     pieces = vocabulary(vocabulary_path)
     sample = labelled.sampleBy("lang", {lang: min(1.0, documents / n) for lang, n in sizes.items()}, seed=5)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        words = Counter(word for text in group["text"] for word in words_of(text))
-        chance = fit_pieces(words, pieces)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "piece": chance.keys(), "chance": chance.values()})
+        words = Counter(word for letters in group["letters"] for word in words_of(letters))
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "piece": pieces, "chance": fit_pieces(words, PieceTree(pieces), pieces)})
 
-    fitted = sample.groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").toPandas()
+    letters = sample.select("lang", lower_letters(F.col("text")).alias("letters"))
+    fitted = letters.groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").toPandas()
     table = fitted.pivot(index="piece", columns="lang", values="chance")
     # A piece that no language uses more than by smoothing tells nothing.
     table = table[table.gt(2 * table.min()).any(axis=1) | (table.index.str.len() == 1)]
-    return Model(list(table.columns), dict(zip(table.index, table.itertuples(index=False, name=None), strict=True)), max(map(len, pieces)))
+    return model_of(list(table.columns), dict(zip(table.index, table.itertuples(index=False, name=None), strict=True)))
 
 
-def word_score(model: Model, word: str) -> list[float]:
-    """Log-probability of a word in each language, summed over all ways to cut it."""
-    text = WORD_START + word
-    unknown = (UNKNOWN,) * len(model.languages)
-    sums = [[1.0] * len(unknown)]
-    for end in range(1, len(text) + 1):
-        total = [0.0] * len(unknown)
-        for start in range(max(0, end - model.longest), end):
-            chances = model.pieces.get(text[start:end]) or (unknown if start == end - 1 else None)
-            if chances:
-                total = [t + s * c for t, s, c in zip(total, sums[start], chances, strict=True)]
-        sums.append(total)
-    return [math.log(max(total, 1e-300)) for total in sums[-1]]
+def word_scores(model: Model, words: list[str]) -> np.ndarray:
+    """Log-probability of each word in each language, summed over all ways to cut it."""
+    lengths, cuts = model.tree.cuts(words)
+    return np.log(np.maximum(sum_over_cuts(lengths, cuts, model.chance)[lengths, np.arange(len(words))], SMALLEST))
 
 
 class Scorer:
-    """Scores texts under a model and remembers up to CACHED_WORDS words."""
+    """Scores texts under a model and remembers about CACHED_WORDS words."""
 
     def __init__(self, model: Model) -> None:
         self.model = model
@@ -133,32 +196,43 @@ class Scorer:
         self.index: dict[str, int] = {}
         self.scores = np.zeros((CACHED_WORDS, len(self.model.languages)))
 
-    def text_score(self, text: str) -> np.ndarray | None:
-        """Log-probability in each language; null without letters."""
-        words = words_of(text)
-        if not words:
-            return None
-        if len(words) <= CACHED_WORDS:
-            return self._sum(words)
-        return sum(self._sum(words[i : i + CACHED_WORDS]) for i in range(0, len(words), CACHED_WORDS))
-
-    def _sum(self, words: list[str]) -> np.ndarray:
-        new = {word for word in words if word not in self.index}
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self.index)
         if len(self.index) + len(new) > CACHED_WORDS:
             self.forget()
-            new = set(words)
-        for word in new:
-            self.scores[len(self.index)] = word_score(self.model, word)
-            self.index[word] = len(self.index)
-        return self.scores[[self.index[word] for word in words]].sum(axis=0)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability among all."""
-        scores = self.text_score(text) if text and self.model.languages else None
-        if scores is None:
-            return UNDETERMINED, 0.0
-        best = int(scores.argmax())
-        return self.model.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+            new = words
+        for block in _in_blocks(list(new)):
+            known = len(self.index)
+            self.scores[known : known + len(block)] = word_scores(self.model, block)
+            self.index.update(zip(block, range(known, known + len(block)), strict=True))
+
+    def _parts(self, texts: pd.Series) -> Iterator[list[tuple[int, list[str]]]]:
+        """Words with their text's number, in lists of about a million letters; long texts come in parts."""
+        part, size = [], 0
+        for number, letters in enumerate(texts):
+            words = words_of(letters or "")
+            for i in range(0, len(words), CACHED_WORDS // 4):
+                part.append((number, words[i : i + CACHED_WORDS // 4]))
+                size += len(letters)
+                if size > LETTERS_AT_ONCE:
+                    yield part
+                    part, size = [], 0
+        yield part
+
+    def predict(self, texts: pd.Series) -> pd.DataFrame:
+        """Each text's likeliest language and its probability among all."""
+        if not self.model.languages:
+            return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
+        scores, known = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts), bool)
+        for part in self._parts(texts):
+            self._learn(set().union(*(words for _, words in part)))
+            for number, words in part:
+                rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+                scores[number] += self.scores[rows].sum(axis=0)
+                known[number] = True
+        best = scores.argmax(axis=1)
+        share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pd.DataFrame({"lang": np.where(known, np.array(self.model.languages, object)[best], UNDETERMINED), "score": np.where(known, share, 0.0)})
 
 
 _scorers: dict[int, Scorer] = {}
@@ -177,11 +251,10 @@ def language_of(spark: SparkSession, model: Model, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        scorer = _scorer(shared.value)
-        return pd.DataFrame([scorer.predict(text) for text in texts], columns=["lang", "score"])
+    def predict(letters: pd.Series) -> pd.DataFrame:
+        return _scorer(shared.value).predict(letters)
 
-    return predict(text)
+    return predict(lower_letters(text))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
