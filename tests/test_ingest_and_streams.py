@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, duck
+from txrisk.plans import stream_jobs
 from txrisk.plans.stream_jobs import STREAM_HOURLY_VOLUME_SQL, STREAM_INGEST_TRANSACTIONS_SQL, STREAM_POLICY_MONITOR_SQL
 from txrisk.sources import ingest
 from txrisk.sources.payments import SchemaMismatchError
@@ -183,3 +184,15 @@ def test_stream_scoring_features_equal_batch_in_order(spark, sf001, tmp_path):
     stored = spark.read.parquet(f"{out}/features").select(*cols)
     sql = f"SELECT {', '.join(cols)} FROM ({BUILD_FEATURE_TABLE_SQL}) b WHERE customer_tx_count_5m IS NOT NULL"
     assert_same(stored, duck(sf001), sql)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_jobs_go_on_in_a_given_folder(spark, sf0001, tmp_path, as_folder):
+    data = sf0001
+    if as_folder:
+        data = str(tmp_path / "tables")
+        spark.read.parquet(table_path(sf0001, "payments")).repartition(3).write.parquet(table_path(data, "payments"))
+    expected = spark.read.parquet(table_path(sf0001, "payments")).select("transaction_id").distinct().count()
+    for job in (ingest.ingest_raw_transactions_job, stream_jobs.stream_ingest_transactions_job):
+        out = str(tmp_path / job.__name__)
+        assert [job(spark, data, out=out).count() for _ in range(2)] == [expected] * 2

@@ -9,6 +9,7 @@ from txrisk.plans import feature_table as ft
 from txrisk.plans import features as fj
 from txrisk.plans import raw_reports as rr
 from txrisk.plans import score_reports as sr
+from txrisk.sources.scores import load_score_log, scored_rows
 from txrisk.sources.tables import table_path
 
 
@@ -58,7 +59,7 @@ def test_split_filters_reach_the_scan(spark, sf001):
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
-    plan = plan_of(sr.top_risky_transactions_job(spark, sf001))
+    plan = plan_of(sr.riskiest_scores(scored_rows(load_score_log(spark, sf001))))
     assert plan.count("WindowGroupLimit") >= 2
 
 

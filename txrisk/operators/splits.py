@@ -63,7 +63,7 @@ def split_bounds(
     """Compute the split bounds from the latest non-null time; fail when there is none."""
     latest = df.agg(F.max(micros(time_col)).alias("m")).collect()[0]["m"]
     if latest is None:
-        raise ValueError("no transaction time: the table is empty or every time is null")
+        raise EmptySplitError("no transaction time: the table is empty or every time is null")
     test_start = latest - test_days * MICROS_PER_DAY
     return SplitBounds(latest, test_start - validation_days * MICROS_PER_DAY, test_start)
 

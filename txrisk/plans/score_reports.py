@@ -174,15 +174,24 @@ def score_drift_by_day_job(spark: SparkSession, data_dir: str, threshold: float
     return score_drift_by_day(scored_rows(load_score_log(spark, data_dir)), threshold)
 
 
-def top_risky_transactions(scores: DataFrame, payments: DataFrame, k: int = 20) -> DataFrame:
-    """Per model version and UTC day, the ``k`` highest-scored transactions with amount and customer."""
-    ranked = m.top_k(
+def riskiest_scores(scores: DataFrame, k: int = 20) -> DataFrame:
+    """Per model version and UTC day, the ``k`` highest scores and their ranks."""
+    return m.top_k(
         scores.withColumn("score_date", utc_date("scored_at")),
         [V, "score_date"],
         [F.col(S).desc(), F.col("transaction_id").asc(), F.col("score_id").asc()],
         k,
     )
-    pay = first_received(payments, ["transaction_id", "customer_id", "tx_amount"]).select(
+
+
+def top_risky_transactions(scores: DataFrame, payments: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` highest-scored transactions of each model version and UTC day, with amount and customer.
+
+    The ranking is written once, so that only payments it names are de-duplicated.
+    """
+    ranked = materialize(scores.sparkSession, riskiest_scores(scores, k), "top_risky_transactions", "ranked")
+    named = payments.join(ranked.select("transaction_id"), "transaction_id", "left_semi")
+    pay = first_received(named, ["transaction_id", "customer_id", "tx_amount"]).select(
         "transaction_id", "customer_id", "tx_amount"
     )
     return ranked.join(pay, "transaction_id", "left").select(

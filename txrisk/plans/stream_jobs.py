@@ -1,4 +1,8 @@
-"""Streaming jobs over a data folder: each runs its stream over the files present, then returns its table."""
+"""Streaming jobs over a data folder: each runs its stream over the files present, then returns its table.
+
+With ``out``, a job keeps its table and checkpoint in that folder, and a later
+run goes on with the files that are new. Otherwise it starts in a fresh folder.
+"""
 
 from __future__ import annotations
 
@@ -13,17 +17,22 @@ from txrisk.streaming import jobs, live
 from txrisk.plans.feature_table import scan_feature_table
 
 
-def stream_ingest_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_ingest_transactions")
+def _arriving(data_dir: str, table: str) -> str:
+    """A pattern that only the table matches: file streams take a single file by pattern alone, and a folder too."""
+    return f"{data_dir}/{table}[.]parquet"
+
+
+def stream_ingest_transactions_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_ingest_transactions")
     return jobs.stream_ingest_transactions(
-        spark, table_path(data_dir, "payments"), f"{out}/table", f"{out}/checkpoint"
+        spark, _arriving(data_dir, "payments"), f"{out}/table", f"{out}/checkpoint"
     )
 
 
-def stream_hourly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_hourly_volume")
+def stream_hourly_volume_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_hourly_volume")
     return jobs.stream_hourly_volume(
-        spark, table_path(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
+        spark, _arriving(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
     ).select("window_start", "rows", "amount_sum", "fraud_rows", "late_dropped")
 
 
@@ -38,14 +47,14 @@ def stream_policy_monitor_job(spark: SparkSession, data_dir: str, threshold: flo
         "labels",
     )
     return jobs.stream_policy_monitor(
-        spark, table_path(data_dir, "score_log"), labels, f"{out}/state", f"{out}/checkpoint", threshold
+        spark, _arriving(data_dir, "score_log"), labels, f"{out}/state", f"{out}/checkpoint", threshold
     )
 
 
-def stream_velocity_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "stream_velocity_features")
+def stream_velocity_features_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    out = out or run_dir(spark, "stream_velocity_features")
     return live.stream_velocity_features(
-        spark, table_path(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
+        spark, _arriving(data_dir, "payments"), f"{out}/state", f"{out}/checkpoint"
     )
 
 
@@ -55,7 +64,7 @@ def stream_score_and_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "tx_features")
     retrain(spark, scan_feature_table(spark, path), path, f"{out}/bundle", None)
     return live.stream_score_and_flag(
-        spark, table_path(data_dir, "payments"), f"{out}/bundle", f"{out}/state", f"{out}/checkpoint"
+        spark, _arriving(data_dir, "payments"), f"{out}/bundle", f"{out}/state", f"{out}/checkpoint"
     )
 
 
