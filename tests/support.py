@@ -13,7 +13,7 @@ import duckdb
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["payments", "tx_features", "score_log", "cardholders", "terminals"]
+TABLES = ["payments", "payments_history", "tx_features", "score_log", "cardholders", "terminals"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

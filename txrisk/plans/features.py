@@ -23,6 +23,9 @@ from txrisk.sources.payments import load_payments, timed_transactions
 # Start of the raw feed; transaction offsets count from here.
 FEED_ORIGIN = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
+# Start of the training feature table; rows for a model trained on it count from here.
+TRAINING_ORIGIN = datetime(2026, 1, 5, tzinfo=timezone.utc)
+
 WINDOW_INPUT = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount"]
 
 

@@ -11,7 +11,7 @@ batch's partition, so replays never duplicate.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,15 +20,13 @@ from pyspark.sql.utils import AnalysisException
 
 from txrisk.functions.time import MICROS_PER_DAY, micros
 from txrisk.operators import windows
+from txrisk.plans.features import TRAINING_ORIGIN
 from txrisk.plans.scoring import apply_bundle, load_bundle
 from txrisk.streaming.jobs import _run, read_payment_stream
 from txrisk.streaming.ledger import Ledger
 
 LIVE_COLUMNS = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud", "received_at"]
 
-# Time offsets of live rows continue those of the training feature table.
-TRAINING_ORIGIN = datetime(2026, 1, 5, tzinfo=timezone.utc)
-
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
