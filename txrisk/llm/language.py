@@ -235,24 +235,14 @@ class Scorer:
         return pd.DataFrame({"lang": np.where(known, np.array(self.model.languages, object)[best], UNDETERMINED), "score": np.where(known, share, 0.0)})
 
 
-_scorers: dict[int, Scorer] = {}
-
-
-def _scorer(model: Model) -> Scorer:
-    """The scorer of a model, kept by a worker process from task to task."""
-    if id(model) not in _scorers:
-        _scorers.clear()
-        _scorers[id(model)] = Scorer(model)
-    return _scorers[id(model)]
-
-
 def language_of(spark: SparkSession, model: Model, text: Column) -> Column:
     """A struct of the predicted language and its probability; ``und`` and 0 for a text that is null or has no letter."""
     shared = spark.sparkContext.broadcast(model)
 
+    # The words that a scorer remembers are given up with its task; worker processes live on.
     @F.pandas_udf("lang string, score double")
-    def predict(letters: pd.Series) -> pd.DataFrame:
-        return _scorer(shared.value).predict(letters)
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(Scorer(shared.value).predict, batches)
 
     return predict(lower_letters(text))
 
