@@ -11,7 +11,6 @@ the whole corpus, with more say for longer strings, whose tests are stronger.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,9 +28,15 @@ LONG_RUN = {"hex": r"[0-9a-f]{24,}", "access": r"AKIA[A-Z0-9]{16,}"}
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # All but assignments lie in a stretch of 20 characters without white space, which most texts lack.
 STRETCH = r"[^\x00-\x20]{20}"
-HEX = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+ONE_CASE = "^([0-9A-Z]+|[0-9a-z]+)$"
+# Symbols of a string and its encoding's alphabet, smallest first; strings of one case are compared in capitals.
+ENCODINGS = [
+    ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("^[0-9A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    ("^[0-9A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
+    ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+]
 MISS_RATE = 0.01
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
@@ -78,34 +83,53 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * bounded + 0.07056 * bounded * bounded * bounded))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def randomness(value: Column) -> Column:
     """P-value of "this string is random in its encoding"; null where no encoding mixes letters and digits.
 
-    Combines three tests: chi-squared for equal use of the alphabet, the number
-    of runs above and below its middle, and the correlation of neighbours.
+    Combines three tests: the number of pairs of equal symbols for equal use of
+    the alphabet, the number of runs above and below its middle, and the
+    correlation of neighbours.
     """
-    hexadecimal = F.lower(value).rlike("^[0-9a-f]+$") & (value.rlike("^[^A-F]+$") | value.rlike("^[^a-f]+$"))
-    alphabet = F.when(hexadecimal, F.lit(HEX)).when(value.rlike("^[A-Z2-7]+$"), F.lit(BASE32)).otherwise(F.lit(BASE64))
-    plain = F.when(hexadecimal, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    plain = F.when(value.rlike(ONE_CASE), F.upper(value)).otherwise(F.translate(value, "-_", "+/"))
+
+    def with_alphabet(plain: Column) -> Column:
+        alphabet = F.coalesce(*(F.when(plain.rlike(pattern), F.lit(symbols)) for pattern, symbols in ENCODINGS))
+        return _once(alphabet, lambda alphabet: _combined_tests(plain, alphabet))
+
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), _once(plain, with_alphabet))
+
+
+def _combined_tests(plain: Column, alphabet: Column) -> Column:
     n = F.length(plain).cast("double")
     size = F.length(alphabet).cast("double")
     symbols = F.split(plain, "")
 
     squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda sum_, c: sum_ + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
-    chi2, free = squares * size / n - n, size - 1
-    uniform = _normal_tail((chi2 - free) / F.sqrt(2 * free * (1 - 1 / n)))
+    # The number of equal pairs is about gamma distributed; Wilson and Hilferty's cube root makes that normal.
+    mean = n * (n - 1) / 2 / size
+    variance = mean * (1 - 1 / size)
+    shape = 4 * variance / F.pow(1 + 2 * (n - 3) / size, F.lit(2.0))
+    excess = ((squares - n) / 2 - 0.5 - mean) / F.sqrt(variance * shape)
+    uniform = _normal_tail((F.cbrt(F.greatest(1 + excess, F.lit(0.0))) - 1 + 1 / (9 * shape)) * 3 * F.sqrt(shape))
+
+    def of_neighbours(places: Column) -> Column:
+        pairs = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        changes = F.size(F.filter(pairs, lambda p: (p["a"] > 0) != (p["b"] > 0)))
+        runs = _normal_tail(((n - 1) / 2 - changes - 0.5) / (F.sqrt(n - 1) / 2))
+        products = F.aggregate(pairs, F.lit(0.0), lambda sum_, p: sum_ + p["a"] * p["b"])
+        return F.array(runs, _normal_tail(12 * products / F.sqrt(n - 1)))
 
     places = F.transform(symbols, lambda c: (F.instr(alphabet, c) - (size + 1) / 2) / size)
-    pairs = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = F.size(F.filter(pairs, lambda p: (p["a"] > 0) != (p["b"] > 0)))
-    runs = _normal_tail(((n - 1) / 2 - changes) / (F.sqrt(n - 1) / 2))
-    products = F.aggregate(pairs, F.lit(0.0), lambda sum_, p: sum_ + p["a"] * p["b"])
-    serial = _normal_tail(12 * products / F.sqrt(n - 1))
-
-    # Fisher's method: minus the log of the product is half a chi-squared of six degrees.
-    half = -reduce(lambda a, b: a + b, (F.log(F.greatest(p, F.lit(1e-12))) for p in (uniform, runs, serial)))
-    combined = F.exp(-half) * (1 + half + half * half / 2)
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), combined)
+    tests = F.concat(F.array(uniform), _once(places, of_neighbours))
+    # Fisher's method in Brown's form: runs and neighbours tell much the same, so minus the log
+    # of the product is three quarters of a chi-squared of four degrees, not half of one of six.
+    half = F.aggregate(tests, F.lit(0.0), lambda sum_, p: sum_ - F.log(F.greatest(p, F.lit(1e-12))) / 1.5)
+    return _once(half, lambda half: F.exp(-half) * (1 + half))
 
 
 def clearing_level(candidates: DataFrame, miss_rate: float = MISS_RATE) -> float:
