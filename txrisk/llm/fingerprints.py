@@ -21,13 +21,38 @@ from pyspark.sql import functions as F
 LANES = 256
 # Prose often comes as one long line, so a paragraph also ends where a sentence does.
 PARAGRAPH_END = re.compile(r"\n+|(?<=[.!?])\s+")
+# Longer paragraphs are cut into pieces of these lengths.
+SHORTEST_PIECE, LONGEST_PIECE = 30, 120
 RANGE_BYTES = 32 << 20
 MAX_RANGES = 10_000
 
 
 def paragraphs(text: str) -> list[str]:
-    """Non-empty paragraphs without the white space around them."""
-    return [part for part in map(str.strip, PARAGRAPH_END.split(text)) if part]
+    """Non-empty paragraphs without the white space around them; long ones come in pieces."""
+    parts = [part for part in map(str.strip, PARAGRAPH_END.split(text)) if part]
+    if max(map(len, parts), default=0) <= LONGEST_PIECE:
+        return parts
+    return [piece for piece in map(str.strip, _pieces(parts)) if piece]
+
+
+def _pieces(parts: list[str]) -> Iterator[str]:
+    """Cut long parts where a hash of the last eight characters is smallest.
+
+    So the places follow from the text around them, and pieces away from an edit stay the same.
+    """
+    text = "".join(parts)
+    marks = np.frombuffer(text.encode("utf-32-le"), np.uint32) * np.uint32(0x9E3779B1)
+    for reach in (1, 2, 4):
+        marks[reach:] = marks[reach:] * np.uint32(0x85EBCA6B) + marks[:-reach]
+    start = 0
+    for part in parts:
+        end = start + len(part)
+        while end - start > LONGEST_PIECE:
+            cut = start + SHORTEST_PIECE + int(marks[start + SHORTEST_PIECE : start + LONGEST_PIECE].argmin())
+            yield text[start:cut]
+            start = cut
+        yield text[start:end]
+        start = end
 
 
 def fingerprint(parts: list[str]) -> np.ndarray:
