@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ UNSEEN = 0.4
 SMOOTHING = 0.1
 QUANTA = 2048
 SHARD_BYTES = 16_000_000
-TEXT_AT_ONCE = 10_000_000
+TEXT_AT_ONCE = 4_000_000
 SAMPLE = 2000
 NO_ID = -(2**63)
 END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -151,6 +152,7 @@ def _messages(ids: np.ndarray, learned: np.ndarray, texts: pa.Array, shards: int
     first, second, doc, times = (np.concatenate(both) for both in ((first, told), (second, told), (doc, 0 * told), (times, 0 * told)))
     shard = np.concatenate([shard, (home[told] + which) % shards])
 
+    packed = zstandard.ZstdCompressor().compress
     order = np.argsort(shard, kind="stable")
     rows = []
     for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
@@ -160,13 +162,14 @@ def _messages(ids: np.ndarray, learned: np.ndarray, texts: pa.Array, shards: int
         docs, doc_index = np.unique(doc[part], return_inverse=True)
         # A word that only follows others here counts in its own shard; -1 marks it.
         message = hashes[known], np.where(own, counts[known], -1), index[: len(part)], index[len(part) :], doc_index, times[part], ids[docs], learned[docs]
-        rows.append((shard[part[0]], *(values.astype(kind).tobytes() for values, kind in zip(message, MESSAGE.values(), strict=True))))
+        rows.append((shard[part[0]], *(packed(values.astype(kind)) for values, kind in zip(message, MESSAGE.values(), strict=True))))
     return pd.DataFrame(rows, columns=["shard", *MESSAGE])
 
 
 def _score_shard(messages: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Sums for each text over the pairs of one shard, the successors still to be looked up, and the counts of the shard's words."""
-    parts = [{name: np.frombuffer(row[name], kind) for name, kind in MESSAGE.items()} for row in messages.to_dict("records")]
+    unpacked = zstandard.ZstdDecompressor().decompress
+    parts = [{name: np.frombuffer(unpacked(row[name]), kind) for name, kind in MESSAGE.items()} for row in messages.to_dict("records")]
     words = np.unique(np.concatenate([part["words"] for part in parts]))
     numbers = [np.searchsorted(words, part["words"]) for part in parts]
     counts, own = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
