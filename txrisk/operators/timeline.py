@@ -137,3 +137,37 @@ def previous_and_next(
         d = d.withColumn("next", F.coalesce("_next_in", "_next_bucket"))
         drop += ["_next_in", "_next_bucket"]
     return d.drop(*drop)
+
+
+def with_nearest(
+    df: DataFrame,
+    key: Sequence[str],
+    ts: str,
+    tie: Sequence[str],
+    where: str,
+    name: str,
+    carry: Sequence[str] = (),
+    later: bool = False,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Add ``name``: the nearest row of the same key at or before each row for which ``where`` holds.
+
+    With ``later`` it is the nearest at or after. Rows of each key are ordered by ``ts``
+    (bigint microseconds) then ``tie``. The struct holds ``ts``, the tie columns
+    and ``carry`` columns, and is null where there is no such row.
+    """
+    key = list(key)
+
+    def direction(column: str) -> Column:
+        return F.col(column).desc() if later else F.col(column).asc()
+
+    marked = F.when(F.expr(where), F.struct(ts, *tie, *carry))
+    base = df.withColumns({"_bucket": _bucket(F.col(ts), bucket_micros), "_marked": marked})
+    so_far = Window.partitionBy(*key, "_bucket").orderBy(*map(direction, [ts, *tie])).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # The nearest such row of every bucket that comes before, in this direction.
+    of_bucket = base.groupBy(*key, "_bucket").agg((F.min if later else F.max)("_marked").alias("_nearest"))
+    before = Window.partitionBy(*key).orderBy(direction("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = of_bucket.select(*key, "_bucket", F.last("_nearest", ignorenulls=True).over(before).alias("_beyond"))
+    found = base.withColumn(name, F.last("_marked", ignorenulls=True).over(so_far)).join(beyond, [*key, "_bucket"])
+    return found.withColumn(name, F.coalesce(name, "_beyond")).drop("_bucket", "_marked", "_beyond")
