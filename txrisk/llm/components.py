@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.plans.workspace import materialize
@@ -33,8 +33,23 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     links = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     before = None
     while True:
-        links = materialize(spark, _star(_star(links, larger=True), larger=False), "components", "links")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+        seen = Observation()
+        sums = [F.count("*").alias("links"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("hashes")]
+        links = materialize(spark, _star(_star(links, larger=True), larger=False).observe(seen, *sums), "components", "links")
+        now = seen.get
         if now == before:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
         before = now
+
+
+def joined_components(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups`` after more links (a, b) between their nodes, found among the components that these touch."""
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce(f"of_{end}", end)).drop(f"of_{end}")
+    links = materialize(spark, links.where("a != b").distinct(), "components", "between")
+    if links.isEmpty():
+        return groups
+    joined = connected_components(spark, links)
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return groups.join(moved, "component", "left").select("node", F.coalesce("joined", "component").alias("component")).union(joined)

@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+# Scripts written without spaces (Thai to Tibetan, Burmese, Khmer, kana and Han); each of their letters counts as a word.
+SPACELESS = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{SPACELESS}]|[^\W{SPACELESS}]+")
 SEED_WORDS = 5
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 32 << 20
@@ -29,12 +31,12 @@ LEAKS = "array<struct<item_id:bigint,coverage:double,tiles:array<struct<item_wor
 
 
 class Items(NamedTuple):
-    """A block of test items: numbered words, each item's words, and where each seed occurs."""
+    """A block of test items: numbered words, each item's words, and by length of the seeds, all of them and where each occurs."""
 
     numbers: dict[str, int]
     words: dict[int, np.ndarray]
-    seeds: np.ndarray
-    places: dict[int, list[tuple[int, int]]]
+    seeds: dict[int, np.ndarray]
+    places: dict[int, dict[int, list[tuple[int, int]]]]
 
 
 def seed_hashes(words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
@@ -51,15 +53,20 @@ def seed_hashes(words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]], size: int = SEED_WORDS) -> Items:
-    """Number the words of all items and list their seeds. Items of under ``size`` words have none."""
+    """Number the words of all items and list their seeds.
+
+    An item of under ``size`` words is a single seed. One word alone gives nothing away and has none.
+    """
     numbers: dict[str, int] = {}
-    words, places = {}, defaultdict(list)
+    words, places = {}, defaultdict(lambda: defaultdict(list))
     for key, (_, text) in enumerate(items):
         found = WORD.findall(text.lower())
         words[key] = np.array([numbers.setdefault(word, len(numbers)) for word in found], np.int64)
-        for at, seed in enumerate(seed_hashes(words[key], size).tolist()):
-            places[seed].append((key, at))
-    return Items(numbers, words, np.array(sorted(places.keys() - {0}), np.uint64), dict(places))
+        length = min(size, len(found))
+        for at, seed in enumerate(seed_hashes(words[key], length).tolist() if length > 1 else []):
+            places[length][seed].append((key, at))
+    seeds = {length: np.array(sorted(of_length.keys() - {0}), np.uint64) for length, of_length in places.items()}
+    return Items(numbers, words, seeds, {length: dict(of_length) for length, of_length in places.items()})
 
 
 def tile(matches: set[tuple[int, int]], size: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -95,21 +102,21 @@ def tile(matches: set[tuple[int, int]], size: int = SEED_WORDS) -> list[tuple[in
     return tiles
 
 
-def leaks(items: Items, text: str | None, min_coverage: float = MIN_COVERAGE, size: int = SEED_WORDS) -> list[tuple[int, float, list[tuple[int, int, int]]]]:
+def leaks(items: Items, text: str | None, min_coverage: float = MIN_COVERAGE) -> list[tuple[int, float, list[tuple[int, int, int]]]]:
     """Items of which the text covers at least ``min_coverage``, with coverage and tiles."""
     found = WORD.findall((text or "").lower())
     number = items.numbers.get
-    hashes = seed_hashes(np.fromiter(map(number, found, repeat(UNKNOWN)), np.int64, len(found)), size)
-    shared = np.flatnonzero(hashes)
-    if len(items.seeds):
-        nearest = np.searchsorted(items.seeds, hashes[shared]).clip(max=len(items.seeds) - 1)
-        shared = shared[items.seeds[nearest] == hashes[shared]]
+    words = np.fromiter(map(number, found, repeat(UNKNOWN)), np.int64, len(found))
     matches = defaultdict(set)
-    for at in shared.tolist():
-        for item, place in items.places.get(int(hashes[at]), ()):
-            matches[item].add((place, at))
+    for size, seeds in items.seeds.items():
+        hashes = seed_hashes(words, size)
+        shared = np.flatnonzero(hashes)
+        nearest = np.searchsorted(seeds, hashes[shared]).clip(max=len(seeds) - 1)
+        for at in shared[seeds[nearest] == hashes[shared]].tolist():
+            for item, place in items.places[size].get(int(hashes[at]), ()):
+                matches[item, size].add((place, at))
     result = []
-    for item, places in matches.items():
+    for (item, size), places in matches.items():
         tiles = tile(places, size)
         coverage = sum(words for *_, words in tiles) / len(items.words[item])
         if coverage >= min_coverage:
@@ -120,9 +127,9 @@ def leaks(items: Items, text: str | None, min_coverage: float = MIN_COVERAGE, si
 def leaked_items(spark: SparkSession, benchmark: DataFrame, text: Column, min_coverage: float = MIN_COVERAGE, block_bytes: int = BLOCK_BYTES) -> Column:
     """The test items that a text contains, as an array of item_id, coverage and tiles.
 
-    ``benchmark`` has the columns item_id and text. It is read in blocks of about
-    ``block_bytes`` of text, each sent to all executors; there is one pass over the
-    texts for each block. Null texts, and items of under five words, match nothing.
+    ``benchmark`` has the columns item_id and text. It is sent to all executors, in blocks of
+    about ``block_bytes`` of text, so all of it must fit into a worker. Items of two to four
+    words are found as a whole. Null texts, and items of one word, match nothing.
     """
     items = benchmark.select("item_id", "text").dropna(subset=["text"])
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes

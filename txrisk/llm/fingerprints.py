@@ -1,7 +1,7 @@
 """Fingerprints of documents that can be added to and compared.
 
 A document is a bag of paragraphs. Each paragraph hashes to a wide vector of +1
-and -1, and the fingerprint is the sum of these vectors modulo 2^16. So it does
+and -1, and the fingerprint is the sum of these vectors modulo 2^32. So it does
 not depend on the order of paragraphs, one can be added or taken out without
 reading the rest, and the distance of two fingerprints tells how many
 paragraphs two documents don't share.
@@ -56,10 +56,10 @@ def _pieces(parts: list[str]) -> Iterator[str]:
 
 
 def fingerprint(parts: list[str]) -> np.ndarray:
-    """Sum of the paragraphs' vectors, as LANES unsigned 16-bit numbers; zeros for none."""
+    """Sum of the paragraphs' vectors, as LANES unsigned 32-bit numbers; zeros for none."""
     digests = b"".join(hashlib.blake2b(part.encode(), digest_size=LANES // 8).digest() for part in parts)
     ones = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(len(parts), LANES).sum(axis=0, dtype=np.int64)
-    return (2 * ones - len(parts)).astype(np.uint16)
+    return (2 * ones - len(parts)).astype(np.uint32)
 
 
 def edit(print_: np.ndarray, removed: list[str], inserted: list[str]) -> np.ndarray:
@@ -73,14 +73,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     The mean square of a fingerprint's lanes estimates its number of paragraphs,
     and that of a difference the number of those not shared.
     """
-    x, y, apart = (v.astype(np.int16).astype(np.float64) for v in (a, b, a - b))
+    x, y, apart = (v.astype(np.int32).astype(np.float64) for v in (a, b, a - b))
     total = x @ x + y @ y
     return 1.0 if not apart.any() else float(max(0.0, 1 - apart @ apart / total))
 
 
 def encode(print_: np.ndarray) -> str:
     """The fingerprint in hexadecimal."""
-    return print_.astype(">u2").tobytes().hex()
+    return print_.astype(">u4").tobytes().hex()
 
 
 def _with_neighbours(docs: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _with_neighbours(docs: DataFrame) -> DataFrame:
         return pd.Series([[(r, False), ((r + 1) % len(bounds), True)] if f else [(r, False)] for r, f in zip(at.tolist(), first, strict=True)])
 
     placed = docs.select("id", "text", F.explode(places(F.coalesce("id", F.lit(-(2**63))))).alias("place")).select("id", "text", "place.*")
-    return placed.repartition(len(bounds), "range").sortWithinPartitions("range", "guest", F.desc_nulls_last("id"), "text")
+    return placed.repartitionById(len(bounds), F.col("range")).sortWithinPartitions("range", "guest", F.desc_nulls_last("id"), "text")
 
 
 RESULT = "id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"

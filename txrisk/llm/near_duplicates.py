@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.components import connected_components
+from txrisk.llm.components import connected_components, joined_components
 from txrisk.plans.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -199,7 +199,7 @@ def near_duplicates(
     rest = _across_groups(families, groups, nodes, docs, shingle_words, similarity)
     # An id with several texts can belong to several nodes, which are then one.
     shared_ids = linkable.join(same, "same").where("id != node").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    groups = connected_components(spark, links.union(rest).union(shared_ids.select("a", "b")))
+    groups = joined_components(spark, groups, rest.union(shared_ids.select("a", "b")))
 
     component = same.join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
     result = sketches.join(component, "same", "left").select(
