@@ -55,7 +55,9 @@ class LastSeen:
             return None
         try:
             return self.spark.read.parquet(self.path).where(F.col("_batch") == batch_id).drop("_batch")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
@@ -88,7 +90,9 @@ def with_history(
     Those are the same customers' earlier rows within the look-back (read from
     the ledger's date partitions of the look-back only) and each customer's
     latest earlier row (from the ``LastSeen`` version of the previous batch),
-    which the time-since-previous feature needs when the gap is longer.
+    which the time-since-previous feature needs when the gap is longer. Only for
+    customers with a row that arrives after later ones, the latest row before
+    the look-back is searched in the whole ledger.
     """
     timed = fresh.where(F.col("tx_datetime").isNotNull())
     new = timed.withColumn("_new", F.lit(True))
@@ -111,6 +115,13 @@ def with_history(
     latest = last_seen.version(batch_id - 1)
     if latest is not None:
         parts.append(latest.select(*LIVE_COLUMNS).join(customers, "customer_id", "left_semi"))
+        first = timed.groupBy("customer_id").agg(F.min("tx_datetime").alias("first"))
+        late = latest.join(first, "customer_id").where("tx_datetime > first").select("customer_id").persist()
+        if not late.isEmpty():
+            before = stored.where((F.col("_batch") < batch_id) & (F.col("_date") <= first_day) & (micros("tx_datetime") < F.lit(start)))
+            row = F.struct("tx_datetime", "transaction_id", *[c for c in LIVE_COLUMNS if c not in ("tx_datetime", "transaction_id", "customer_id")])
+            before = before.join(late, "customer_id", "left_semi").groupBy("customer_id").agg(F.max(row).alias("row"))
+            parts.append(before.select("customer_id", "row.*").select(*LIVE_COLUMNS))
     history = parts[0]
     for p in parts[1:]:
         history = history.unionByName(p)
