@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as cp
 
@@ -54,6 +55,8 @@ def test_documents_with_benchmark_items_go(spark, folder, docs):
 def test_mixing_keeps_most_of_the_tokens(spark, folder, docs):
     gone = dropped(docs, cp.mix_sources(spark, docs, folder))
     assert 0 < len(gone) < 60
+    own = cp.mix_sources(spark, docs.withColumn("copies", F.lit(7)), folder)
+    assert [row["copies"] for row in own.select("copies").distinct().collect()] == [7]
 
 
 def test_shards_hold_all_documents(spark, folder, docs):
