@@ -44,7 +44,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents with nine tenths of all tokens, as near to the target weights as they allow."""
-    return mixing.mix(spark, docs, mixing.production_levels(), share=MIX_SHARE).where("copies > 0").select(docs.columns)
+    # The mix counts copies in a column of that name, which documents may have too.
+    renamed = docs.withColumnRenamed("copies", "own_copies")
+    mixed = mixing.mix(spark, renamed, mixing.production_levels(), share=MIX_SHARE).where("copies > 0")
+    return mixed.drop("copies").withColumnRenamed("own_copies", "copies").select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
