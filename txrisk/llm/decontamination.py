@@ -8,7 +8,6 @@ gives away, also where its sentences come in another order.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import defaultdict
 from itertools import repeat
@@ -69,36 +68,54 @@ def index_items(items: list[tuple[int, str]], size: int = SEED_WORDS) -> Items:
     return Items(numbers, words, seeds, {length: dict(of_length) for length, of_length in places.items()})
 
 
-def tile(matches: set[tuple[int, int]], size: int = SEED_WORDS) -> list[tuple[int, int, int]]:
+def stretches(places: dict[int, np.ndarray], size: int = SEED_WORDS) -> np.ndarray:
+    """Longest common stretches, as rows (place in the item, place in the text, words).
+
+    ``places`` has, by place in the item, the sorted places in the text with the same
+    seed. Seeds that follow each other in both lie on one diagonal, and only
+    the diagonals of one place of the item are held at a time.
+    """
+    found = []
+    diagonals, since = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for place in sorted(places.keys() | {place + 1 for place in places}):
+        now = places[place] - place if place in places else diagonals[:0]
+        ended, started = np.ones(len(diagonals), bool), np.full(len(now), place)
+        if len(diagonals) and len(now):
+            at = np.searchsorted(diagonals, now).clip(max=len(diagonals) - 1)
+            goes_on = diagonals[at] == now
+            started[goes_on] = since[at[goes_on]]
+            ended[at[goes_on]] = False
+        first = since[ended]
+        found.append(np.stack((first, first + diagonals[ended], place - first + size - 1), axis=1))
+        diagonals, since = now, started
+    return np.concatenate(found)
+
+
+def _without(rest: np.ndarray, side: int, first: int, words: int, size: int) -> np.ndarray:
+    """What is left of stretches when ``words`` words from ``first`` on are marked in the item (side 0) or text (side 1)."""
+    length = rest[:, 2]
+    start = (first - rest[:, side]).clip(0, length)
+    end = (first + words - rest[:, side]).clip(0, length)
+    before = np.stack((rest[:, 0], rest[:, 1], start), axis=1)
+    after = np.stack((rest[:, 0] + end, rest[:, 1] + end, length - end), axis=1)
+    parts = np.concatenate((before, after))
+    return parts[parts[:, 2] >= size]
+
+
+def tile(places: dict[int, np.ndarray], size: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiles (place in the item, place in the text, words) from the places of shared seeds.
 
-    Seeds on a diagonal join into the longest common stretches. The longest is
-    taken first, the one further left in the item and text on ties. What a tile
-    leaves of another stretch competes again if it is still ``size`` words long.
+    The longest common stretch is taken first, the one further left in the item and
+    text on ties. What a tile leaves of another stretch competes again if it is
+    still ``size`` words long.
     """
-    heap = []
-    for a, b in matches:
-        if (a - 1, b - 1) not in matches:
-            length = size
-            while (a + length - size + 1, b + length - size + 1) in matches:
-                length += 1
-            heap.append((-length, a, b))
-    heapq.heapify(heap)
-    in_item, in_text, tiles = set(), set(), []
-    while heap:
-        length, a, b = heapq.heappop(heap)
-        free = [a + i not in in_item and b + i not in in_text for i in range(-length)]
-        if all(free):
-            tiles.append((a, b, -length))
-            in_item.update(range(a, a - length))
-            in_text.update(range(b, b - length))
-            continue
-        start = 0
-        for i, is_free in enumerate([*free, False]):
-            if not is_free:
-                if i - start >= size:
-                    heapq.heappush(heap, (start - i, a + start, b + start))
-                start = i + 1
+    rest, tiles = stretches(places, size), []
+    while len(rest):
+        longest = rest[rest[:, 2] == rest[:, 2].max()]
+        longest = longest[longest[:, 0] == longest[:, 0].min()]
+        a, b, words = longest[longest[:, 1].argmin()].tolist()
+        tiles.append((a, b, words))
+        rest = _without(_without(rest, 0, a, words, size), 1, b, words, size)
     return tiles
 
 
@@ -107,16 +124,24 @@ def leaks(items: Items, text: str | None, min_coverage: float = MIN_COVERAGE) ->
     found = WORD.findall((text or "").lower())
     number = items.numbers.get
     words = np.fromiter(map(number, found, repeat(UNKNOWN)), np.int64, len(found))
-    matches = defaultdict(set)
+    matches = defaultdict(dict)
     for size, seeds in items.seeds.items():
         hashes = seed_hashes(words, size)
         shared = np.flatnonzero(hashes)
         nearest = np.searchsorted(seeds, hashes[shared]).clip(max=len(seeds) - 1)
-        for at in shared[seeds[nearest] == hashes[shared]].tolist():
-            for item, place in items.places[size].get(int(hashes[at]), ()):
-                matches[item, size].add((place, at))
+        shared = shared[seeds[nearest] == hashes[shared]]
+        # Places in the text by seed, each list shared by all items with that seed.
+        shared = shared[np.argsort(hashes[shared], kind="stable")]
+        kinds, starts = np.unique(hashes[shared], return_index=True)
+        for seed, at in zip(kinds.tolist(), np.split(shared, starts[1:]), strict=False):
+            for item, place in items.places[size][seed]:
+                matches[item, size][place] = at
     result = []
     for (item, size), places in matches.items():
+        wanted = min_coverage * len(items.words[item])
+        # No tiling covers more of the item than its shared seeds together do.
+        if size + np.diff(sorted(places)).clip(max=size).sum() < wanted:
+            continue
         tiles = tile(places, size)
         coverage = sum(words for *_, words in tiles) / len(items.words[item])
         if coverage >= min_coverage:

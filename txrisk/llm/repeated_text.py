@@ -229,9 +229,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, i
     """Per document: n_bytes, n_removed, n_spans (runs removed) and ``kept``, the remaining bytes.
 
     Texts are UTF-8; a null counts as empty. Repeats are judged on the input, across
-    and within documents, never over a document's end. Ids should be unique.
+    and within documents, never over a document's end. Every row is a document of its
+    own, also where ids are null or repeat.
     """
-    docs = docs.select(F.col(id_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Numbers of rows can change when a lost task reads its rows again, so they are written first.
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    docs = materialize(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text), "repeated_text", "documents")
     ranges = repeated_starts(spark, docs, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("r"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
@@ -243,7 +246,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, i
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
     result = docs.join(ranges, "row", "left").select(
-        F.col("row").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "r.first", "r.last").alias("c")
+        F.col("id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "r.first", "r.last").alias("c")
     )
     return result.select(id_col, "n_bytes", "c.*")
 
