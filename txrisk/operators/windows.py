@@ -274,16 +274,16 @@ def build_features(tx: DataFrame, origin, bucket_micros: int = DEFAULT_BUCKET_MI
     short = {"5m": SPANS["5m"], "1h": SPANS["1h"]}
     w = customer_window_totals(tx, short, terminal_spans=SPANS, today=True, bucket_micros=bucket_micros)
     gaps = previous_transaction(tx, bucket_micros)
+    joined = tx.join(w, "transaction_id", "inner").join(gaps, "transaction_id", "inner")
+    return joined.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_fraud", *feature_columns(origin))
+
+
+def feature_columns(origin) -> list[Column]:
+    """The model's feature columns, from a transaction's look-back totals and its gap to the one before."""
     seconds, days = time_offsets("tx_datetime", origin)
     sin_h, cos_h = cyclical_hour("tx_datetime")
-    joined = tx.join(w, "transaction_id", "inner").join(gaps, "transaction_id", "inner")
-    return joined.select(
-        "transaction_id",
-        "tx_datetime",
-        "customer_id",
-        "terminal_id",
-        "tx_fraud",
-        "tx_amount",
+    return [
+        F.col("tx_amount"),
         seconds.alias("tx_time_seconds"),
         days.alias("tx_time_days"),
         (F.col("cents_today") / F.lit(100.0)).alias("customer_amount_sum_today"),
@@ -298,11 +298,11 @@ def build_features(tx: DataFrame, origin, bucket_micros: int = DEFAULT_BUCKET_MI
         F.col("terminals_24h").alias("customer_unique_terminals_24h"),
         (F.col("terminals_5m") / F.col("rows_5m")).alias("customer_terminal_diversity_5m"),
         (F.col("terminals_1h") / F.col("rows_1h")).alias("customer_terminal_diversity_1h"),
-        "customer_has_prev_tx",
-        "customer_seconds_since_prev_tx",
+        F.col("customer_has_prev_tx"),
+        F.col("customer_seconds_since_prev_tx"),
         sin_h.alias("hour_sin"),
         cos_h.alias("hour_cos"),
-    )
+    ]
 
 
 def terminal_novelty(tx: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
