@@ -25,6 +25,7 @@ def folder(spark, tmp_path_factory):
     rows = [(i, prose("en" if i % 2 else "de", i), "en" if i % 2 else "de", f"source {i % 3}", 1) for i in range(120)]
     rows += [(200, rows[7][1], "en", "source 1", 1), (201, f"{rows[8][1]} ende", None, None, None)]
     rows += [(202, "12 34 !", "en", "source 1", 7), (203, None, None, None, None), (204, f"{prose('en', 999)} {ITEM}.", "en", "source 2", 1)]
+    rows += [(205, "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", None, "source 2", 1)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
@@ -40,8 +41,8 @@ def dropped(before, after):
     return {row["doc_id"] for row in before.collect()} - {row["doc_id"] for row in after.collect()}
 
 
-def test_documents_without_a_language_go(spark, folder, docs):
-    assert dropped(docs, cp.keep_known_languages(spark, docs, folder)) == {202, 203}
+def test_documents_without_a_learned_language_go(spark, folder, docs):
+    assert dropped(docs, cp.keep_known_languages(spark, docs, folder)) == {202, 203, 205}
 
 
 def test_one_document_of_each_group_stays(spark, folder, docs):
@@ -67,4 +68,4 @@ def test_shards_hold_all_documents(spark, folder, docs):
 
 def test_the_whole_pipeline(spark, folder, docs):
     kept = {row["doc_id"] for row in cp.run(spark, folder).collect()}
-    assert kept and kept <= {row["doc_id"] for row in docs.collect()} - {200, 201, 202, 203, 204}
+    assert kept and kept <= {row["doc_id"] for row in docs.collect()} - {200, 201, 202, 203, 204, 205}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,8 @@ LETTERS_AT_ONCE = 1_000_000
 UNKNOWN = 1e-8
 SMALLEST = 1e-300
 UNDETERMINED = "und"
+# Texts that all repeat a few words tell little about what is usual in their language.
+LEAST_SURPRISE = 1.0
 
 
 def lower_letters(text: Column) -> Column:
@@ -142,17 +144,27 @@ def fit_pieces(words: Counter[str], tree: PieceTree, pieces: list[str], rounds:
 
 
 class Model(NamedTuple):
-    """Languages in order, the tree of word pieces, and each node's probability in each language."""
+    """Languages in order, the tree of word pieces, each node's probability in each language, and how surprising usual text is.
+
+    Surprise is the mean of -log(probability) per letter.
+    """
 
     languages: list[str]
     tree: PieceTree
     chance: np.ndarray
+    surprise: np.ndarray
 
 
-def model_of(languages: list[str], pieces: dict[str, tuple[float, ...]]) -> Model:
-    """A model from the pieces' probabilities in each language."""
+def model_of(languages: list[str], pieces: dict[str, tuple[float, ...]], surprise: Sequence[float] = ()) -> Model:
+    """A model from the pieces' probabilities in each language and the surprise of usual text."""
     tree = PieceTree(list(pieces))
-    return Model(languages, tree, tree.chances(pieces, len(languages)))
+    return Model(languages, tree, tree.chances(pieces, len(languages)), np.array(surprise or [1.0] * len(languages)))
+
+
+def usual_surprise(words: Counter[str], model: Model) -> float:
+    """Mean of -log(probability) per letter of these words under a model of one language."""
+    total = sum(-(word_scores(model, block)[:, 0] @ [words[word] for word in block]) for block in _in_blocks(list(words)))
+    return max(LEAST_SURPRISE, total / max(1, sum(times * (len(word) + 1) for word, times in words.items())))
 
 
 def train(spark: SparkSession, labelled: DataFrame, vocabulary_path: str | None = None, documents: int = TRAIN_DOCUMENTS) -> Model:
@@ -169,14 +181,17 @@ def train(spark: SparkSession, labelled: DataFrame, vocabulary_path: str | None
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         words = Counter(word for letters in group["letters"] for word in words_of(letters))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "piece": pieces, "chance": fit_pieces(words, PieceTree(pieces), pieces)})
+        lang, fitted = group["lang"].iloc[0], fit_pieces(words, PieceTree(pieces), pieces)
+        surprise = usual_surprise(words, model_of([lang], {piece: (p,) for piece, p in zip(pieces, fitted, strict=True)}))
+        return pd.DataFrame({"lang": lang, "piece": pieces, "chance": fitted, "surprise": surprise})
 
     letters = sample.select("lang", lower_letters(F.col("text")).alias("letters"))
-    fitted = letters.groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double").toPandas()
+    fitted = letters.groupBy("lang").applyInPandas(fit, "lang string, piece string, chance double, surprise double").toPandas()
     table = fitted.pivot(index="piece", columns="lang", values="chance")
     # A piece that no language uses more than by smoothing tells nothing.
     table = table[table.gt(2 * table.min()).any(axis=1) | (table.index.str.len() == 1)]
-    return model_of(list(table.columns), dict(zip(table.index, table.itertuples(index=False, name=None), strict=True)))
+    surprise = fitted.groupby("lang")["surprise"].first()[table.columns].tolist()
+    return model_of(list(table.columns), dict(zip(table.index, table.itertuples(index=False, name=None), strict=True)), surprise)
 
 
 def word_scores(model: Model, words: list[str]) -> np.ndarray:
@@ -220,27 +235,33 @@ class Scorer:
         yield part
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """Each text's likeliest language and its probability among all."""
+        """Each text's likeliest language, its probability among all, and the text's surprise in it (usual text: 1)."""
         if not self.model.languages:
-            return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-        scores, known = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts), bool)
+            return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "surprise": 0.0}, index=range(len(texts)))
+        scores, letters = np.zeros((len(texts), len(self.model.languages))), np.zeros(len(texts))
         for part in self._parts(texts):
             self._learn(set().union(*(words for _, words in part)))
             for number, words in part:
                 rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
                 scores[number] += self.scores[rows].sum(axis=0)
-                known[number] = True
-        best = scores.argmax(axis=1)
+                letters[number] += sum(map(len, words)) + len(words)
+        best, known = scores.argmax(axis=1), letters > 0
+        surprise = -scores.max(axis=1) / np.maximum(letters, 1) / self.model.surprise[best]
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pd.DataFrame({"lang": np.where(known, np.array(self.model.languages, object)[best], UNDETERMINED), "score": np.where(known, share, 0.0)})
+        lang = np.where(known, np.array(self.model.languages, object)[best], UNDETERMINED)
+        return pd.DataFrame({"lang": lang, "score": np.where(known, share, 0.0), "surprise": surprise})
 
 
 def language_of(spark: SparkSession, model: Model, text: Column) -> Column:
-    """A struct of the predicted language and its probability; ``und`` and 0 for a text that is null or has no letter."""
+    """A struct of the predicted language, its probability and the text's surprise in it, where usual text has 1.
+
+    A text that is null or has no letter gets ``und``, 0 and 0. The probability only compares the
+    learned languages with each other; text in any other language stands out by its surprise.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     # The words that a scorer remembers are given up with its task; worker processes live on.
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, surprise double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield from map(Scorer(shared.value).predict, batches)
 
