@@ -14,11 +14,13 @@ from txrisk.llm.near_duplicates import near_duplicates
 from txrisk.plans.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+# Per letter, against usual text of the likeliest language. Text of other languages has over 3.
+MAX_SURPRISE = 3.0
 MIX_SHARE = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is unclear.
+    """Drop documents without letters and those whose language is unclear or was never learned.
 
     Languages are learned from the documents' own labels. Without any label there is
     nothing to tell languages apart, and all documents with a letter stay.
@@ -27,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(spark, model, F.col("text"))
-    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) & (found["surprise"] <= MAX_SURPRISE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
