@@ -30,14 +30,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/txrisk/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(spark: SparkSession, df, job: str, name: str):
+def materialize(spark: SparkSession, df, job: str, name: str, compression: str = "snappy"):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Used where a job consumes the same costly intermediate (such as the
     de-duplicated feed) in several branches: the written table cuts the lineage,
     is computed once, survives the loss of executors, and each branch still gets
-    column pruning and pushed filters from the Parquet scan.
+    column pruning and pushed filters from the Parquet scan. Tables of long texts
+    take less room with ``compression`` zstd.
     """
     path = f"{run_dir(spark, job)}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     return spark.read.parquet(path)
