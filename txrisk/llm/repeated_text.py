@@ -174,7 +174,7 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, length: int = LENGTH)
     # Where text around an anchor differs, a part of it can still be the same.
     partly = around.where("kinds > 1").withColumn("many", F.col("kinds") > MOST_SORTED)
     wanted = partly.groupBy("row").agg(F.collect_list(F.struct("anchor", "many", "first", "last", "before")).alias("p"))
-    texts = materialize(spark, docs.join(wanted, "row").select("row", F.explode(_stretches(length)("text", "p")).alias("s")).select("row", "s.*"), "repeated_text", "stretches")
+    texts = materialize(spark, docs.join(wanted, "row").select("row", F.explode(_stretches(length)("text", "p")).alias("s")).select("row", "s.*"), "repeated_text", "stretches", "zstd")
     return whole.union(_by_order(texts.where("not many"), length)).union(_by_hash(texts.where("many"), length))
 
 
@@ -234,7 +234,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = LENGTH, i
     """
     # Numbers of rows can change when a lost task reads its rows again, so they are written first.
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    docs = materialize(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text), "repeated_text", "documents")
+    docs = materialize(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text), "repeated_text", "documents", "zstd")
     ranges = repeated_starts(spark, docs, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("r"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
