@@ -55,7 +55,11 @@ def stream_ingest_transactions(
     ledger = Ledger(spark, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ledger.commit(ledger.fresh(batch, batch_id), batch_id)
+        fresh = ledger.fresh(batch, batch_id).persist()
+        try:
+            ledger.commit(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
     _run(read_payment_stream(spark, source, max_files, pattern).writeStream.foreachBatch(merge), checkpoint)
     return ledger.read()

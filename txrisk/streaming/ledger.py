@@ -3,8 +3,9 @@
 A ledger is a Parquet table partitioned by ``_date`` (UTC date of the event
 time) and ``_batch`` (the micro-batch id). For batch N, the fresh rows are the
 first-received copy of each id in the batch, minus ids stored by batches before
-N. A copy can name another date than the stored row, so ids are compared with the
-whole ledger; only the id column is read, within the batch's range of ids.
+N. A copy can name another date than the stored row, so ids are compared with those
+of the whole ledger. They are kept beside it as merged ``Segments``, in a folder
+that readers of the table skip, and only the batch's range of ids is read.
 
 Writing the fresh rows replaces the ``_batch=N`` partitions (dynamic partition
 overwrite), so a batch that is replayed after a failure yields the same rows and
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from txrisk.functions.time import utc_date
+from txrisk.streaming.segments import Segments
 
 
 class Ledger:
@@ -35,6 +37,7 @@ class Ledger:
         self.key = key
         self.order = order
         self.time_col = time_col
+        self.ids = Segments(spark, f"{path}/_ids", key)
 
     def stored(self) -> DataFrame | None:
         try:
@@ -48,15 +51,14 @@ class Ledger:
         """First copy of each id in ``batch`` whose id no earlier batch stored."""
         cols = [c for c in batch.columns if c != self.key]
         first = batch.groupBy(self.key).agg(*[F.min_by(c, self.order).alias(c) for c in cols])
-        stored = self.stored()
-        if stored is None:
+        earlier = self.ids.before(batch_id)
+        if earlier is None:
             return first
         low, high = batch.agg(F.min(self.key), F.max(self.key)).first()
-        earlier = stored.where((F.col("_batch") < batch_id) & F.col(self.key).between(low, high)).select(self.key)
-        return first.join(earlier, self.key, "left_anti")
+        return first.join(earlier.where(F.col(self.key).between(low, high)), self.key, "left_anti")
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
-        """Store ``fresh`` as batch ``batch_id``, replacing any earlier attempt of it."""
+        """Store ``fresh`` (read twice, so best persisted) as batch ``batch_id``, replacing any earlier attempt of it."""
         (
             fresh.withColumn("_date", utc_date(self.time_col))
             .withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
@@ -65,6 +67,7 @@ class Ledger:
             .partitionBy("_date", "_batch")
             .parquet(self.path)
         )
+        self.ids.commit(fresh.select(self.key), batch_id)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop("_batch", "_date")

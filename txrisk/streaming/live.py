@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from txrisk.functions.time import MICROS_PER_DAY, micros
 from txrisk.operators import windows
@@ -24,6 +23,7 @@ from txrisk.plans.features import TRAINING_ORIGIN
 from txrisk.plans.scoring import apply_bundle, load_bundle
 from txrisk.streaming.jobs import _run, read_payment_stream
 from txrisk.streaming.ledger import Ledger
+from txrisk.streaming.segments import Segments
 
 LIVE_COLUMNS = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud", "received_at"]
 
@@ -38,44 +38,31 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Each customer's latest transaction, the one with the largest id on equal times."""
+    others = [c for c in LIVE_COLUMNS if c != "customer_id"]
+    latest = F.max_by(F.struct(*others), F.struct("tx_datetime", "transaction_id"))
+    return rows.groupBy("customer_id").agg(latest.alias("_r")).select("customer_id", "_r.*").select(*LIVE_COLUMNS)
+
+
 class LastSeen:
-    """Each customer's latest timed transaction, one version per micro-batch.
+    """Each customer's latest timed transaction.
 
-    Version N is version N-1 updated with the fresh rows of batch N, so its size
-    follows the number of customers, not of transactions; a replayed batch
-    rewrites the same version.
+    A micro-batch writes only the customers that it has rows of. Older batches are
+    merged to one row per customer, so what a batch reads follows the number
+    of customers, not of transactions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.segments = Segments(spark, path, "customer_id", latest_rows)
 
-    def version(self, batch_id: int) -> DataFrame | None:
-        if batch_id < 0:
-            return None
-        try:
-            return self.spark.read.parquet(self.path).where(F.col("_batch") == batch_id).drop("_batch")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+    def before(self, batch_id: int, customers: DataFrame) -> DataFrame | None:
+        """The latest rows of ``customers`` in the batches before ``batch_id``; None for the first batch."""
+        rows = self.segments.before(batch_id)
+        return None if rows is None else latest_rows(rows.join(customers, "customer_id", "left_semi"))
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
-        rows = fresh.where(F.col("tx_datetime").isNotNull()).select(*LIVE_COLUMNS)
-        previous = self.version(batch_id - 1)
-        if previous is not None:
-            rows = rows.unionByName(previous.select(*LIVE_COLUMNS))
-        others = [c for c in LIVE_COLUMNS if c != "customer_id"]
-        latest = rows.groupBy("customer_id").agg(
-            F.max_by(F.struct(*others), F.struct("tx_datetime", "transaction_id")).alias("_r")
-        ).select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in others])
-        (
-            latest.withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.path)
-        )
+        self.segments.commit(latest_rows(fresh.where(F.col("tx_datetime").isNotNull())), batch_id)
 
 
 def with_history(
@@ -89,7 +76,7 @@ def with_history(
 
     Those are the same customers' earlier rows within the look-back (read from
     the ledger's date partitions of the look-back only) and each customer's
-    latest earlier row (from the ``LastSeen`` version of the previous batch),
+    latest earlier row (from ``LastSeen``),
     which the time-since-previous feature needs when the gap is longer. Only for
     customers with a row that arrives after later ones, the latest row before
     the look-back is searched in the whole ledger.
@@ -112,9 +99,9 @@ def with_history(
         .join(customers, "customer_id", "left_semi")
     )
     parts = [recent]
-    latest = last_seen.version(batch_id - 1)
+    latest = last_seen.before(batch_id, customers)
     if latest is not None:
-        parts.append(latest.select(*LIVE_COLUMNS).join(customers, "customer_id", "left_semi"))
+        parts.append(latest)
         first = timed.groupBy("customer_id").agg(F.min("tx_datetime").alias("first"))
         late = latest.join(first, "customer_id").where("tx_datetime > first").select("customer_id").persist()
         if not late.isEmpty():
