@@ -21,6 +21,7 @@ from txrisk.functions.time import MICROS_PER_DAY, micros
 from txrisk.operators import windows
 from txrisk.plans.features import TRAINING_ORIGIN
 from txrisk.plans.scoring import apply_bundle, load_bundle
+from txrisk.plans.training import load_time_origin
 from txrisk.streaming.jobs import _run, read_payment_stream
 from txrisk.streaming.ledger import Ledger
 from txrisk.streaming.segments import Segments
@@ -166,11 +167,12 @@ def _score_and_flag_writer(
     source: str,
     bundle_path: str,
     out: str,
-    origin: datetime,
+    origin: datetime | None,
     max_files: int | None,
     pattern: str | None,
 ):
     model, policy = load_bundle(spark, bundle_path)
+    origin = origin or load_time_origin(spark, bundle_path) or TRAINING_ORIGIN
     ledger = Ledger(spark, f"{out}/seen")
     last_seen = LastSeen(spark, f"{out}/last_seen")
     features_path = f"{out}/features"
@@ -204,12 +206,13 @@ def stream_score_and_flag(
     bundle_path: str,
     out: str,
     checkpoint: str,
-    origin: datetime = TRAINING_ORIGIN,
+    origin: datetime | None = None,
     max_files: int | None = None,
     pattern: str | None = None,
 ) -> DataFrame:
     """Score each arriving transaction with a saved bundle and flag it by the bundle's policy.
 
+    Time offsets count from ``origin``, by default the one stored with the bundle.
     Processes the files present and returns the flagged table; ``start_score_and_flag``
     runs the same stream continuously.
     """
@@ -224,7 +227,7 @@ def start_score_and_flag(
     out: str,
     checkpoint: str,
     interval: str = "5 seconds",
-    origin: datetime = TRAINING_ORIGIN,
+    origin: datetime | None = None,
     pattern: str | None = None,
 ) -> StreamingQuery:
     """Start live scoring with a processing-time trigger; returns the running query."""
