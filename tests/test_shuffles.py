@@ -18,6 +18,7 @@ def test_features_take_one_shuffle_of_the_rows(spark, sf0001):
 
 # By transaction for its first copy, and by customer and week.
 ONE_LOOK_BACK = [
+    fj.approx_unique_terminals_24h_job,
     fj.unique_terminals_job,
     fj.burst_transactions_job,
     fj.terminal_diversity_job,
