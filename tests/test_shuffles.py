@@ -3,7 +3,7 @@
 import pytest
 
 from txrisk.plans import features as fj
-from txrisk.sources.payments import load_payments
+from txrisk.sources.payments import dedupe_transactions_job, load_payments
 
 
 def shuffles(df) -> int:
@@ -28,3 +28,9 @@ ONE_LOOK_BACK = [
 @pytest.mark.parametrize("job", ONE_LOOK_BACK, ids=[j.__name__ for j in ONE_LOOK_BACK])
 def test_window_jobs_take_two_shuffles(spark, sf0001, job):
     assert shuffles(job(spark, sf0001)) == 2
+
+
+def test_copies_are_combined_after_the_shuffle(spark, sf0001):
+    """So that no task has to keep all transactions of a file in memory."""
+    plan = dedupe_transactions_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange ") :]
