@@ -67,3 +67,14 @@ def test_ids_and_latest_rows_after_merges_and_a_replay(spark, tmp_path):
         assert {r[0]: r[1] for r in found} == {customer: i for customer, (_, i) in latest.items()}
     assert sorted(r.transaction_id for r in ledger.read().select("transaction_id").collect()) == sorted(seen)
     assert ledger.read().where(F.col("tx_datetime").isNull()).count() == 1
+
+
+def test_a_batch_writes_one_file_for_each_date(spark, tmp_path):
+    """However many tasks its rows come from."""
+    rows = spark.range(0, 400, numPartitions=8).selectExpr(
+        "id as transaction_id", "timestamp_seconds(1767225600 + id % 4 * 86400) as tx_datetime", "timestamp_seconds(1767571200) as received_at"
+    )
+    Ledger(spark, f"{tmp_path}/ledger").commit(rows, 0)
+    dates = list((tmp_path / "ledger").glob("_date=*"))
+    assert len(dates) == 4
+    assert all(len(list(date.glob("_batch=0/*.parquet"))) == 1 for date in dates)

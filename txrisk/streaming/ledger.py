@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from txrisk.functions.time import utc_date
+from txrisk.sources.ingest import ROWS_PER_FILE
 from txrisk.streaming.segments import Segments
 
 
@@ -50,7 +51,7 @@ class Ledger:
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First copy of each id in ``batch`` whose id no earlier batch stored."""
         cols = [c for c in batch.columns if c != self.key]
-        first = batch.groupBy(self.key).agg(*[F.min_by(c, self.order).alias(c) for c in cols])
+        first = batch.repartition(self.key).groupBy(self.key).agg(*[F.min_by(c, self.order).alias(c) for c in cols])
         earlier = self.ids.before(batch_id)
         if earlier is None:
             return first
@@ -58,10 +59,13 @@ class Ledger:
         return first.join(earlier.where(F.col(self.key).between(low, high)), self.key, "left_anti")
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
-        """Store ``fresh`` (read twice, so best persisted) as batch ``batch_id``, replacing any earlier attempt of it."""
+        """Store ``fresh`` (read several times, so best persisted) as batch ``batch_id``, replacing any earlier attempt of it."""
+        # A date's rows come together first. Otherwise every task would write a small file for every date.
+        file = F.pmod(F.xxhash64(self.key), F.lit(1 + fresh.count() // ROWS_PER_FILE))
         (
             fresh.withColumn("_date", utc_date(self.time_col))
             .withColumn("_batch", F.lit(int(batch_id)).cast("bigint"))
+            .repartition("_date", file)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_date", "_batch")
