@@ -134,9 +134,8 @@ def stream_velocity_features(
         fresh = ledger.fresh(batch.select(*LIVE_COLUMNS), batch_id).persist()
         try:
             tx = with_history(ledger, last_seen, fresh, batch_id)
-            w = windows.customer_window_totals(tx, windows.SPANS, terminal_spans=windows.SPANS)
-            new = tx.where("_new").select("transaction_id", "customer_id", "tx_datetime")
-            result = new.join(w, "transaction_id", "inner").select(
+            w = windows.with_window_totals(tx, windows.SPANS, terminal_spans=windows.SPANS)
+            result = w.where("_new").select(
                 "transaction_id",
                 "customer_id",
                 "tx_datetime",
