@@ -181,8 +181,7 @@ def _score_and_flag_writer(
         fresh = ledger.fresh(batch.select(*LIVE_COLUMNS), batch_id).persist()
         try:
             tx = with_history(ledger, last_seen, fresh, batch_id)
-            feats = windows.build_features(tx.drop("received_at"), origin)
-            new = feats.join(tx.where("_new").select("transaction_id"), "transaction_id", "left_semi")
+            new = windows.build_features(tx.drop("received_at"), origin, carry=["_new"]).where("_new").drop("_new")
             # The batch's features are stored first: the scoring plan then starts
             # from a plain scan, and the features stay available for audit.
             _write_batch(new, features_path, batch_id)
