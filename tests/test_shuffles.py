@@ -3,7 +3,9 @@
 import pytest
 
 from txrisk.plans import features as fj
+from txrisk.plans.workspace import tasks_for
 from txrisk.sources.payments import dedupe_transactions_job, load_payments
+from txrisk.sources.tables import table_path
 
 
 def shuffles(df) -> int:
@@ -34,3 +36,13 @@ def test_copies_are_combined_after_the_shuffle(spark, sf0001):
     """So that no task has to keep all transactions of a file in memory."""
     plan = dedupe_transactions_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange ") :]
+
+
+def test_timelines_of_a_large_table_get_enough_tasks(spark, sf0001, monkeypatch):
+    """Small partitions stay apart, as their rows need much more memory than room in files."""
+    stored = spark.read.parquet(table_path(sf0001, "payments"))
+    assert tasks_for(stored) is None and tasks_for(stored, rows_each=100) == 1 + stored.count() // 100
+    monkeypatch.setattr(fj, "tasks_for", lambda stored: 37)
+    tx = stored.where("tx_datetime is not null").dropDuplicates(["transaction_id"])
+    plan = fj.build_feature_table(None, transactions=tx)._jdf.queryExecution().executedPlan().toString()
+    assert "37), REPARTITION_BY_NUM" in plan
