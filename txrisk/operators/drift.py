@@ -1,26 +1,39 @@
 """Comparing the distribution of many numeric columns between two tables, exactly.
 
 The two-sample Kolmogorov-Smirnov statistic needs the running share of each
-side over all values in order. Rows are first reduced to one count per column
-and distinct value. These counts are laid out in value order over partitions;
-a running total within each partition, plus the totals of the partitions before
-it, gives the running share, so that no task orders a whole column.
+side over all values in order. Most columns have nearly as many distinct values as
+rows, so rows are first counted in narrow ranges of values. The gap at the ends of
+ranges is then known, and only ranges in which it could be larger are counted value by
+value. These counts are laid out in value order over partitions; a running total within
+each partition, plus the totals of the partitions before it, gives the running share,
+so that no task orders a whole column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUNDING_DECIMALS = 6
+# Ranges of values in which a value doubles.
+RANGES_PER_DOUBLING = 1024
+
+
+def value_range(value: str) -> Column:
+    """A number for the range that holds a value; it never falls as values rise."""
+    size = F.floor(F.log2(F.abs(value)) * RANGES_PER_DOUBLING).cast("double")
+    # Rounded values are 0 or at least a millionth, so the shift keeps the number of a positive value positive.
+    return F.when(F.col(value) == 0, F.lit(0.0)).otherwise(F.signum(value) * (size + RANGES_PER_DOUBLING * 64))
 
 
 def value_counts(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of either side per column position and value: ``slot``, ``value``, ``n_first``, ``n_second``.
+    """Rows of either side per column position and value, as far as the largest gap depends on them.
 
-    Nulls and NaN are left out; infinities stay, as the largest and smallest values.
+    Columns are ``slot``, ``value``, ``n_first`` and ``n_second``. A ``value`` has its range and the number
+    itself, or null for a whole range in which the gap can't be largest. Nulls and NaN are
+    left out; infinities stay, as the largest and smallest values. Both tables are read twice.
     """
 
     def values(df: DataFrame, side: int) -> DataFrame:
@@ -31,12 +44,24 @@ def value_counts(first: DataFrame, second: DataFrame, columns: Sequence[str]) ->
             F.lit(side).cast("bigint").alias("in_second"),
         ).where(F.col("value").isNotNull() & ~F.isnan("value"))
 
-    return (
-        values(first, 0)
-        .unionByName(values(second, 1))
-        .groupBy("slot", "value")
-        .agg(F.sum("in_first").alias("n_first"), F.sum("in_second").alias("n_second"))
-    )
+    totals = [F.sum("in_first").alias("n_first"), F.sum("in_second").alias("n_second")]
+    cells = values(first, 0).unionByName(values(second, 1)).withColumn("range", value_range("value"))
+    ranges = open_ranges(cells.groupBy("slot", "range").agg(*totals))
+    whole = ranges.where(~F.col("open")).select("slot", F.struct("range", F.lit(None).cast("double").alias("value")).alias("value"), "n_first", "n_second")
+    # There are at most some thousand ranges for each column, however many rows there are.
+    looked_into = F.broadcast(ranges.where("open").select("slot", "range"))
+    single = cells.join(looked_into, ["slot", "range"], "left_semi").groupBy("slot", "range", "value").agg(*totals)
+    return whole.unionByName(single.select("slot", F.struct("range", "value").alias("value"), "n_first", "n_second"))
+
+
+def open_ranges(counts: DataFrame) -> DataFrame:
+    """Add ``open``: whether the gap inside a range can be larger than at the end of every range."""
+    along, whole = Window.partitionBy("slot").orderBy("range"), Window.partitionBy("slot")
+    shares = {f"to_{side}": F.try_divide(F.sum(f"n_{side}").over(along), F.sum(f"n_{side}").over(whole)) for side in ("first", "second")}
+    shares |= {f"from_{side}": F.try_divide(F.sum(f"n_{side}").over(along) - F.col(f"n_{side}"), F.sum(f"n_{side}").over(whole)) for side in ("first", "second")}
+    known = counts.withColumns(shares).withColumn("largest", F.max(F.abs(F.col("to_first") - F.col("to_second"))).over(whole))
+    most = F.greatest(F.col("to_first") - F.col("from_second"), F.col("to_second") - F.col("from_first"))
+    return known.select(*counts.columns, F.coalesce(most > F.col("largest"), F.lit(False)).alias("open"))
 
 
 def largest_share_gap(counts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -89,7 +89,7 @@ def feature_drift(spark: SparkSession, training: DataFrame, live: DataFrame, job
 
 def feature_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the model inputs of live transactions have moved from those the model was trained on."""
-    live = rebuilt_features(spark, data_dir, "payments", "feature_drift_report")
+    live = materialize(spark, rebuilt_features(spark, data_dir, "payments", "feature_drift_report").select(*FEATURE_COLUMNS), "feature_drift_report", "live", "zstd")
     return feature_drift(spark, delivered_features(spark, data_dir), live, "feature_drift_report")
 
 
