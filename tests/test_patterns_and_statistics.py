@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same, duck
+from txrisk.operators.timeline import Nearest, with_each_nearest
 from txrisk.plans import fraud_patterns as fp
 from txrisk.plans import score_statistics as st
 
@@ -94,3 +95,12 @@ def test_intervals_match_plain_resampling(spark):
         assert np.percentile(values, 0.5) <= row["lower"] <= np.percentile(values, 5)
         assert np.percentile(values, 95) <= row["upper"] <= np.percentile(values, 99.5)
         assert row["lower"] <= row["estimate"] <= row["upper"]
+
+
+def test_neighbours_in_both_directions_from_one_move_of_the_rows(spark):
+    rows = spark.createDataFrame([(1, t * 10**11, t, t % 5 == 0) for t in range(40)], "k int, at long, id long, hit boolean")
+    wanted = {"before": Nearest("hit"), "after": Nearest("hit", ["k"], later=True)}
+    found = with_each_nearest(rows, ["k"], "at", ["id"], wanted)
+    for row in found.collect():
+        assert row["before"]["id"] == row["id"] // 5 * 5
+        assert (row["after"] and row["after"]["id"]) == (-(-row["id"] // 5) * 5 if row["id"] <= 35 else None)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, micros
-from txrisk.operators.timeline import previous_and_next, with_nearest
+from txrisk.operators.timeline import Nearest, previous_and_next, with_each_nearest
 from txrisk.plans.features import TIMED_TRANSACTIONS_SQL, WINDOW_INPUT
 from txrisk.plans.workspace import materialize
 from txrisk.sources.payments import load_payments, timed_transactions
@@ -77,8 +77,7 @@ def card_testing_runs(
     goes_on = F.col("prev.small") & (F.col("at") - F.col("prev.at") <= gap_minutes * MICROS_PER_MINUTE)
     rows = rows.withColumn("starts", F.col("small") & ~F.coalesce(goes_on, F.lit(False))).drop("prev")
     rows = materialize(spark, rows, "card_testing_runs", "starts")
-    rows = materialize(spark, with_nearest(rows, **order, where="starts", name="start"), "card_testing_runs", "in_runs")
-    rows = with_nearest(rows, **order, where="not small", name="larger", carry=["tx_amount"], later=True)
+    rows = with_each_nearest(rows, **order, wanted={"start": Nearest("starts"), "larger": Nearest("not small", ["tx_amount"], later=True)})
 
     runs = rows.where("small").groupBy("customer_id", "start").agg(
         F.max("at").alias("end"),
