@@ -15,7 +15,7 @@ from tests.support import assert_same, duck
 from txrisk.plans import stream_jobs
 from txrisk.plans.stream_jobs import STREAM_HOURLY_VOLUME_SQL, STREAM_INGEST_TRANSACTIONS_SQL, STREAM_POLICY_MONITOR_SQL
 from txrisk.sources import ingest
-from txrisk.sources.payments import SchemaMismatchError
+from txrisk.sources.payments import SchemaMismatchError, load_payments
 from txrisk.sources.scores import transaction_labels
 from txrisk.sources.tables import table_path
 from txrisk.streaming import jobs
@@ -196,3 +196,9 @@ def test_jobs_go_on_in_a_given_folder(spark, sf0001, tmp_path, as_folder):
     for job in (ingest.ingest_raw_transactions_job, stream_jobs.stream_ingest_transactions_job):
         out = str(tmp_path / job.__name__)
         assert [job(spark, data, out=out).count() for _ in range(2)] == [expected] * 2
+
+
+def test_copies_in_a_large_delivery_are_combined_by_enough_tasks(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "tasks_for", lambda batch: 37)
+    fresh = ingest.new_rows(spark, load_payments(spark, sf0001), str(tmp_path / "none"))
+    assert "37), REPARTITION_BY_NUM" in fresh._jdf.queryExecution().executedPlan().toString()
