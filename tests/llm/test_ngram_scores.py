@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.llm.ngram_scores import UNSEEN, RisingSequence, Successors, score_texts
+from txrisk.llm.ngram_scores import UNSEEN, RisingSequence, Successors, _messages, _score_shard, score_texts
 
 
 @pytest.mark.parametrize("top,length", [(5, 1000), (2**50, 700), (10**6, 3), (0, 4), (10**9, 0)])
@@ -30,6 +32,21 @@ def test_successors_are_found_in_their_context_only():
     assert np.allclose(found, want, atol=1e-3, equal_nan=True)
 
 
+def test_a_pair_in_many_messages_is_looked_up_once(monkeypatch):
+    asked, find = [], Successors.find
+
+    def record(model, first, second):
+        asked.extend(zip(first.tolist(), second.tolist()))
+        return find(model, first, second)
+
+    monkeypatch.setattr(Successors, "find", record)
+    texts = pa.array(["a b c a b"])
+    messages = pd.concat([_messages(np.array([i]), np.array([i != 3]), texts, 1, {}) for i in range(9)])
+    found = _score_shard(messages, 1)
+    assert len(asked) == len(set(asked)) == 5
+    assert found.loc[found["kind"] == "text", "score"].nunique() == 1
+
+
 def plain_scores(texts, learned):
     split = {i: [*(text or "").encode().lower().split(), b""] for i, text in texts.items()}
     count, pairs = Counter(), Counter()

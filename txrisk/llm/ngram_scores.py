@@ -31,6 +31,7 @@ SMOOTHING = 0.1
 QUANTA = 2048
 SHARD_BYTES = 16_000_000
 TEXT_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 100_000
 SAMPLE = 2000
 NO_ID = -(2**63)
 END = np.uint64(xxhash.xxh64_intdigest(b""))
@@ -169,28 +170,40 @@ def _messages(ids: np.ndarray, learned: np.ndarray, texts: pa.Array, shards: int
 def _score_shard(messages: pd.DataFrame, shards: int) -> pd.DataFrame:
     """Sums for each text over the pairs of one shard, the successors still to be looked up, and the counts of the shard's words."""
     unpacked = zstandard.ZstdDecompressor().decompress
-    parts = [{name: np.frombuffer(unpacked(row[name]), kind) for name, kind in MESSAGE.items()} for row in messages.to_dict("records")]
-    words = np.unique(np.concatenate([part["words"] for part in parts]))
-    numbers = [np.searchsorted(words, part["words"]) for part in parts]
+    words = np.unique(np.concatenate([np.frombuffer(unpacked(packed), np.uint64) for packed in messages["words"]]))
+
+    def parts() -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+        """Each message with the numbers of its words. Messages stay packed in between, as they take much less memory so."""
+        for row in messages[[*MESSAGE]].itertuples(index=False):
+            part = {name: np.frombuffer(unpacked(packed), kind) for packed, (name, kind) in zip(row, MESSAGE.items(), strict=True)}
+            yield part, np.searchsorted(words, part["words"])
+
     counts, own = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
     keys, times = [], []
-    for part, number in zip(parts, numbers, strict=True):
+    for part, number in parts():
         counts[number] += np.maximum(part["counts"], 0)
         own[number[part["counts"] >= 0]] = True
-        learned = part["learned"][part["doc"]] & (part["times"] > 0)
-        pair = (number[part["first"][learned]] << 32) | number[part["second"][learned]]
-        pair, n = _totals(pair, part["times"][learned].astype(np.int64))
+        pair = (number[part["first"]] << 32) | number[part["second"]]
+        pair, n = _totals(pair, part["times"] * part["learned"][part["doc"]].astype(np.int64))
         keys.append(pair)
         times.append(n)
     pairs, times = _totals(np.concatenate(keys), np.concatenate(times))
-    first, second = pairs >> 32, pairs & (2**32 - 1)
-    model = Successors(len(words), first, second, (1 - UNSEEN) * times / counts[first])
+    del keys, pair, n
+    seen = times > 0
+    first, second = pairs[seen] >> 32, pairs[seen] & (2**32 - 1)
+    model = Successors(len(words), first, second, (1 - UNSEEN) * times[seen] / counts[first])
+    del first, second, times, seen
+
+    # Most pairs are in many messages; each is looked up once.
+    blocks = np.array_split(pairs, 1 + len(pairs) // PAIRS_AT_ONCE)
+    chances = np.concatenate([model.find(block >> 32, block & (2**32 - 1)) for block in blocks])
 
     found = [pd.DataFrame({"kind": "word", "word": words.view(np.int64), "n": counts})[own & (counts > 0) & (messages["shard"].iloc[0] == words % np.uint64(shards))]]
-    for part, number in zip(parts, numbers, strict=True):
+    for part, number in parts():
         first, second, doc, n = number[part["first"]], number[part["second"]], part["doc"], part["times"].astype(np.int64)
-        starts = np.flatnonzero(np.diff((first << 32) | second, prepend=-1))
-        score = np.repeat(model.find(first[starts], second[starts]), np.diff(starts, append=len(first)))
+        pair = (first << 32) | second
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))
+        score = np.repeat(chances[np.searchsorted(pairs, pair[starts])], np.diff(starts, append=len(pair)))
         new = np.isnan(score)
         score[new] = np.where(counts[first[new]] > 0, math.log10(UNSEEN), 0)
         sums = (n, n * (counts[first] > 0), n * np.log10(counts[first] + SMOOTHING), n * score)
