@@ -22,6 +22,7 @@ from txrisk.functions.time import instant_micros, timestamp_lit, to_utc
 from txrisk.operators import feature_checks as fc
 from txrisk.operators import metrics as m
 from txrisk.operators import splits as sp
+from txrisk.operators.model import dealt_evenly
 from txrisk.plans import training
 from txrisk.plans.feature_table import scan_feature_table
 from txrisk.plans.scoring import apply_bundle, load_bundle
@@ -79,7 +80,7 @@ def holdout_metrics(spark: SparkSession, rows: DataFrame, bundle: str) -> dict:
     """PR-AUC of a stored model on labelled rows, with recall and false-positive rate at its own threshold."""
     model, policy = load_bundle(spark, bundle)
     scored = (
-        apply_bundle(model, policy, rows)
+        apply_bundle(model, policy, dealt_evenly(rows))
         .select(F.lit(1).alias("all"), F.col("fraud_score").alias("score"), F.col(LABEL_COLUMN).alias("label"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
